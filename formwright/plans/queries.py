@@ -324,3 +324,26 @@ def form_files_to_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def form_files_cross_check(spark: SparkSession, folder: str) -> DataFrame:
     return Corpus(spark, folder, with_lookup=False).uploaded.checks
+
+
+# -- report workbooks -------------------------------------------------------------------------------------
+
+
+def write_report_workbooks(spark: SparkSession, folder: str, keep_cols: list[str] | None = None) -> DataFrame:
+    """One styled report workbook per accepted form (bytes in ``content``); see ``jobs.write_reports``."""
+    from formwright.sources.reports import report_workbooks
+
+    p = _scanned(spark, folder, with_lookup=True)
+    lines = p.order_lines
+    return report_workbooks(lines, p.checks, row_styles(lines), report_names(p.chosen_sheet), keep_cols)
+
+
+def write_table_workbooks(spark: SparkSession, folder: str, sheet_names: list[str] | None = None) -> DataFrame:
+    """Each form's order lines and cross-check as plain sheets of one workbook per form."""
+    from formwright.sources.reports import table_workbooks
+
+    p = _scanned(spark, folder, with_lookup=True)
+    books = table_workbooks([(p.order_lines, "workbook_id", ["line_no"]), (p.checks, "workbook_id", ["product_col"])],
+                            sheet_names)
+    return books.select("file_key", F.concat(F.col("file_key"), F.lit("/tables.xlsx")).alias("file_path"),
+                        "n_sheets", "content")
