@@ -38,11 +38,16 @@ def merge_coverage(merges: DataFrame, cells: DataFrame) -> DataFrame:
     top-left cell, and ``inner`` whether some covering range has the position other than as
     its top-left cell."""
     ranges = merges.dropDuplicates(["workbook_id", "sheet_no", "merge_no"])
-    anchors = distinct_cells(cells).select(
-        "workbook_id", "sheet_no", F.col("row_no").alias("first_row"), F.col("col_no").alias("first_col"),
-        F.col("value").alias("anchor_value"),
+    anchor_keys = ["workbook_id", "sheet_no", "first_row", "first_col"]
+    # Only the top-left cells are looked up: the cells are filtered against the (much smaller)
+    # set of ranges first and de-duplicated afterwards, so the grid itself is not shuffled here.
+    anchors = (
+        cells.select("workbook_id", "sheet_no", F.col("row_no").alias("first_row"),
+                     F.col("col_no").alias("first_col"), F.col("value").alias("anchor_value"))
+        .join(ranges.select(*anchor_keys).distinct(), anchor_keys, "left_semi")
+        .dropDuplicates(anchor_keys)
     )
-    ranges = ranges.join(anchors, ["workbook_id", "sheet_no", "first_row", "first_col"], "left")
+    ranges = ranges.join(anchors, anchor_keys, "left")
     rows = explode_range(ranges, F.col("first_row"), F.col("last_row"), "row_no")
     positions = rows.withColumn(
         "col_no", F.explode(F.sequence(F.col("first_col"), F.col("last_col")))
@@ -65,33 +70,27 @@ def merged_grid(cells: DataFrame, merges: DataFrame) -> DataFrame:
     Columns: key, ``raw`` (own value, or the governing range's top-left value when the own value
     is missing), ``from_merge``, ``anchor_row``/``anchor_col`` of the filling range, and
     ``colour``: the normalized own fill, or no fill for a position inside a range other than as
-    its top-left cell.  Repeated cell rows are folded in the same aggregation."""
-    own = cells.select(
-        *CELL_KEY, F.col("value").alias("own"), "fill",
-        F.lit(None).cast("string").alias("merge_value"), F.lit(None).cast("int").alias("anchor_row"),
-        F.lit(None).cast("int").alias("anchor_col"), F.lit(None).cast("boolean").alias("inner"),
-        F.lit(True).alias("stored"),
-    )
-    covered = merge_coverage(merges, cells).select(
-        *CELL_KEY, F.lit(None).cast("string").alias("own"), F.lit(None).cast("string").alias("fill"),
+    its top-left cell.
+
+    Repeated deliveries are exact copies, so a hash ``distinct`` folds them in the grid's only
+    shuffle.  Merged ranges cover few positions; they are joined to the cells through the
+    planner's size-checked join, and covered positions without a stored cell are added."""
+    stored = cells.select(*CELL_KEY, "value", "fill").distinct()
+    covered = merge_coverage(merges, stored)
+    with_merge = stored.join(covered, CELL_KEY, "left").withColumn("stored", F.lit(True))
+    present = stored.select(*CELL_KEY).join(covered.select(*CELL_KEY), CELL_KEY, "left_semi")
+    missing = covered.join(present, CELL_KEY, "left_anti").select(
+        *CELL_KEY, F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("fill"),
         "merge_value", "anchor_row", "anchor_col", "inner", F.lit(False).alias("stored"),
     )
-    folded = own.unionByName(covered).groupBy(*CELL_KEY).agg(
-        F.max("own").alias("own"),
-        F.max("fill").alias("fill"),
-        F.max("merge_value").alias("merge_value"),
-        F.max("anchor_row").alias("anchor_row"),
-        F.max("anchor_col").alias("anchor_col"),
-        F.max("inner").alias("inner"),
-        F.max("stored").alias("stored"),
-    )
-    filled = F.col("own").isNull() & F.col("merge_value").isNotNull()
-    colour = F.when(F.coalesce(F.col("inner"), F.lit(False)), F.lit(NO_FILL)).otherwise(
-        F.when(F.col("stored"), normalize_colour("fill")).otherwise(F.lit(NO_FILL))
+    both = with_merge.unionByName(missing)
+    filled = F.col("value").isNull() & F.col("merge_value").isNotNull()
+    colour = F.when(F.coalesce(F.col("inner"), F.lit(False)) | ~F.col("stored"), F.lit(NO_FILL)).otherwise(
+        normalize_colour("fill")
     )
-    return folded.select(
+    return both.select(
         *CELL_KEY,
-        F.coalesce(F.col("own"), F.col("merge_value")).alias("raw"),
+        F.coalesce(F.col("value"), F.col("merge_value")).alias("raw"),
         filled.alias("from_merge"),
         F.when(filled, F.col("anchor_row")).alias("anchor_row"),
         F.when(filled, F.col("anchor_col")).alias("anchor_col"),

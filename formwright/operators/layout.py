@@ -32,9 +32,12 @@ def sheet_extent(grid: DataFrame) -> DataFrame:
 
 
 def promote_header(conf: DataFrame, extent: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per column 1..max_col of each form with its header text (``raw_name``) or null."""
-    cols = explode_range(conf.select("workbook_id").join(extent, "workbook_id"), F.lit(1), F.col("max_col"), "col_no")
-    return cols.select("workbook_id", "col_no").join(headers, ["workbook_id", "col_no"], "left")
+    """One row per column 1..max_col of each form with its header text (``raw_name``) or null.
+
+    A worksheet has at most 16384 columns, so each form's column list is generated in place."""
+    forms = conf.select("workbook_id").join(extent, "workbook_id")
+    cols = forms.select("workbook_id", F.explode(F.sequence(F.lit(1), F.col("max_col"))).alias("col_no"))
+    return cols.join(headers, ["workbook_id", "col_no"], "left")
 
 
 def kept_columns(columns: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from formwright.plans.forms import Corpus
 from formwright.plans.pipeline import FormPipeline
-from formwright.plans.queries import report_names, row_styles
+from formwright.plans.queries import report_names, with_row_styles
 from formwright.session import reliable_checkpoint
 from formwright.sources.reports import report_workbooks, save_files
 
@@ -51,8 +51,7 @@ def convert_uploaded_files(spark: SparkSession, folder: str, out_dir: str) -> No
 def write_reports(spark: SparkSession, folder: str, out_dir: str, keep_cols: list[str] | None = None) -> DataFrame:
     """Encode one report per accepted scanned form on the workers and save it at its report path."""
     p = Corpus(spark, folder).scanned
-    lines = p.order_lines
-    books = report_workbooks(lines, p.checks, row_styles(lines), report_names(p.chosen_sheet), keep_cols)
+    books = report_workbooks(with_row_styles(p.order_lines), p.checks, report_names(p.chosen_sheet), keep_cols)
     written = save_files(books, out_dir, "report_path")
     written.count()
     return written

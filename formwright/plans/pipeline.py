@@ -70,7 +70,7 @@ class FormPipeline:
         """Prepared cells of each form's chosen sheet, with the form's settings attached.
 
         Only chosen sheets are merge-filled and trimmed."""
-        wanted = self.chosen_sheet.select("workbook_id", "sheet_no")
+        wanted = self.conf.select("workbook_id", "sheet_no")
         cells = self.cells.join(wanted, ["workbook_id", "sheet_no"], "left_semi")
         merges = self.merges.join(wanted, ["workbook_id", "sheet_no"], "left_semi")
         prepared = prepare_values(merged_grid(cells, merges))
@@ -94,7 +94,7 @@ class FormPipeline:
     @cached_property
     def kept_columns(self) -> DataFrame:
         """Columns up to the last named header with normalized, de-duplicated names."""
-        return self._stage(L.kept_columns(self.columns))
+        return L.kept_columns(self.columns)
 
     @cached_property
     def layout(self) -> DataFrame:
@@ -114,15 +114,24 @@ class FormPipeline:
     def row_facts(self) -> DataFrame:
         return self._stage(L.row_facts(self.layout_cells))
 
+    @cached_property
+    def form_info(self) -> DataFrame:
+        """One row per form: layout, repeated header rows ``b1``/``b2`` and body range."""
+        bounds = L.boundaries(self.row_facts)
+        body = L.body_start(self.row_facts, self.layout, bounds)
+        return self._stage(
+            self.layout.join(bounds, "workbook_id", "left").join(body, "workbook_id", "left")
+        )
+
     @cached_property
     def bounds(self) -> DataFrame:
         """First and second repeated header rows per form."""
-        return self._stage(L.boundaries(self.row_facts))
+        return self.form_info.filter(F.col("b1").isNotNull()).select("workbook_id", "b1", "b2")
 
     @cached_property
     def body(self) -> DataFrame:
         """Body row range per form (``find_body_start``)."""
-        return self._stage(L.body_start(self.row_facts, self.layout, self.bounds))
+        return self.form_info.filter(F.col("body_start").isNotNull()).select("workbook_id", "body_start", "body_end")
 
     @cached_property
     def sections(self) -> DataFrame:
@@ -136,8 +145,11 @@ class FormPipeline:
     @cached_property
     def body_rows(self) -> DataFrame:
         """Non-blank rows of each body (``drop_blank_rows``), with their row facts."""
+        body = self.form_info.filter(F.col("body_start").isNotNull()).select(
+            "workbook_id", "body_start", "body_end", "n_keys", *[f"key_is_country_{k}" for k in range(1, L.MAX_KEYS + 1)]
+        )
         return (
-            self.row_facts.join(self.body, "workbook_id")
+            self.row_facts.join(body, "workbook_id")
             .filter(F.col("row_no").between(F.col("body_start"), F.col("body_end")) & F.col("nonblank"))
             .drop("body_start", "body_end")
         )
@@ -148,10 +160,6 @@ class FormPipeline:
         rows = self.body_rows.filter(~F.col("has_marker"))
         rows = rows.withColumn("country", F.coalesce(F.col("next_raw"), F.col("country_raw")))
         rows = forward_fill(rows, ["workbook_id"], "row_no", "country", "country_filled")
-        keyinfo = self.layout.select(
-            "workbook_id", "n_keys", *[f"key_is_country_{k}" for k in range(1, L.MAX_KEYS + 1)]
-        )
-        rows = rows.join(keyinfo, "workbook_id")
         for k in range(1, L.MAX_KEYS + 1):
             value = F.when(F.coalesce(F.col(f"key_is_country_{k}"), F.lit(False)), F.col("country_filled")).otherwise(
                 F.col(f"key_raw_{k}")
@@ -163,12 +171,16 @@ class FormPipeline:
     @cached_property
     def products(self) -> DataFrame:
         """Product columns of each form (``select_product_columns``)."""
-        pr = self.layout.select("workbook_id", "prod_first", "prod_last")
-        return (
-            self.kept_columns.join(pr, "workbook_id")
-            .filter(F.col("col_no").between(F.col("prod_first"), F.col("prod_last")))
-            .select("workbook_id", F.col("col_no").alias("product_col"), F.col("name").alias("product"),
-                    "raw_name", "norm_name")
+        # Read from the staged layout arrays (indexed by column number) instead of re-deriving
+        # the column names.
+        cols = self.layout.select(
+            "workbook_id", "prod_first", "prod_last", "raw_names",
+            F.posexplode(F.coalesce(F.col("names"), F.array().cast("array<string>"))).alias("pos", "product"),
+        ).withColumn("product_col", F.col("pos") + 1)
+        raw = F.element_at(F.col("raw_names"), F.col("product_col"))
+        return cols.filter(F.col("product_col").between(F.col("prod_first"), F.col("prod_last"))).select(
+            "workbook_id", F.col("product_col").cast("int").alias("product_col"), "product", raw.alias("raw_name"),
+            F.coalesce(F.upper(raw), F.lit("NAN")).alias("norm_name"),
         )
 
     @cached_property
@@ -286,20 +298,22 @@ class FormPipeline:
         Forms without a grid at all (``unreadable``) are decided by the caller, which knows
         which grids exist."""
         f = self.forms.select("workbook_id")
-        chosen = self.chosen_sheet.select("workbook_id", F.lit(True).alias("_sheet"))
-        bounds = self.bounds.select("workbook_id", F.lit(True).alias("_summary"))
-        cols = self.layout.select("workbook_id", F.col("missing_column").alias("_missing"))
-        body = self.body.select("workbook_id", F.lit(True).alias("_body"))
+        chosen = self.conf.select("workbook_id", F.lit(True).alias("_sheet"))
+        info = self.form_info.select(
+            "workbook_id", F.col("b1").isNotNull().alias("_has_b1"), F.col("missing_column").alias("_missing"),
+            F.col("body_start").isNotNull().alias("_has_body"),
+        )
         kept = self.kept_rows.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("_kept"))
-        d = (f.join(chosen, "workbook_id", "left").join(bounds, "workbook_id", "left")
-             .join(cols, "workbook_id", "left").join(body, "workbook_id", "left").join(kept, "workbook_id", "left"))
+        d = f.join(chosen, "workbook_id", "left").join(info, "workbook_id", "left").join(kept, "workbook_id", "left")
+        d = d.withColumn("_summary", F.when(F.col("_has_b1"), F.lit(True))).withColumn(
+            "_body", F.when(F.col("_has_body"), F.lit(True)))
         reason = (
             F.when(F.col("_sheet").isNull(), F.lit("no_sheet"))
             .when(F.col("_summary").isNull(), F.lit("no_summary"))
             .when(F.coalesce(F.col("_missing"), F.lit(True)), F.lit("missing_column"))
             .when(F.col("_body").isNull() | F.col("_kept").isNull(), F.lit("no_body"))
         )
-        return self._stage(d.select("workbook_id", reason.alias("reason")))
+        return d.select("workbook_id", reason.alias("reason"))
 
     @cached_property
     def accepted(self) -> DataFrame:

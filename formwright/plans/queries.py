@@ -235,18 +235,21 @@ def cross_check_report(spark: SparkSession, folder: str) -> DataFrame:
     return _scanned(spark, folder).checks
 
 
-def row_styles(lines: DataFrame) -> DataFrame:
-    """How each order line is painted in the report."""
-    return lines.select(
-        "workbook_id", "line_no",
+def style_columns() -> list:
+    """How an order line is painted in the report: background, bold font and border style."""
+    return [
         F.when(F.col("is_total"), F.lit(TOTAL_BACKGROUND)).otherwise(background_colour("cell_colour")).alias("bg_colour"),
         F.col("is_total").alias("bold"),
         F.when(F.col("is_total"), F.lit(TOTAL_BORDER)).cast("int").alias("border"),
-    )
+    ]
+
+
+def with_row_styles(lines: DataFrame) -> DataFrame:
+    return lines.select("*", *style_columns())
 
 
 def report_row_styles(spark: SparkSession, folder: str) -> DataFrame:
-    return row_styles(sales_order_lines(spark, folder))
+    return sales_order_lines(spark, folder).select("workbook_id", "line_no", *style_columns())
 
 
 REPORT_SUFFIX = "Analysis Report.xlsx"
@@ -334,8 +337,7 @@ def write_report_workbooks(spark: SparkSession, folder: str, keep_cols: list[str
     from formwright.sources.reports import report_workbooks
 
     p = _scanned(spark, folder, with_lookup=True)
-    lines = p.order_lines
-    return report_workbooks(lines, p.checks, row_styles(lines), report_names(p.chosen_sheet), keep_cols)
+    return report_workbooks(with_row_styles(p.order_lines), p.checks, report_names(p.chosen_sheet), keep_cols)
 
 
 def write_table_workbooks(spark: SparkSession, folder: str, sheet_names: list[str] | None = None) -> DataFrame:

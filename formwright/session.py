@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution with skew-join splitting (one workbook may
@@ -50,6 +52,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The step is written once as a Parquet table and read back, so later steps prune columns
+    and push filters into it, and a lost executor re-reads the table instead of recomputing."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/formwright-stage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
