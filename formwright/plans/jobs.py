@@ -69,7 +69,9 @@ def merge_current_lines(spark: SparkSession, incoming: DataFrame, table_path: st
     try:
         existing = spark.read.parquet(table_path)
         touched = existing.join(new.select("current_key").distinct(), "current_key", "left_semi")
-        candidates = touched.unionByName(new.select(*touched.columns))
+        # A workbook that arrives again replaces its own earlier lines.
+        kept = touched.join(new.select("workbook_id").distinct(), "workbook_id", "left_anti")
+        candidates = kept.unionByName(new.select(*touched.columns))
     except AnalysisException:
         candidates = new
     winners = candidates.groupBy("current_key").agg(F.max(F.struct("version", "workbook_id")).alias("w")).select(
