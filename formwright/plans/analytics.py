@@ -255,11 +255,12 @@ def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     c = Corpus(spark, folder, with_lookup=False)
     acc = c.verdicts.filter(F.col("status") != "rejected").select("workbook_id")
     r = c.registry.filter(F.col("form_key").isNotNull()).join(acc, "workbook_id", "left_semi")
-    w = Window.partitionBy("form_key").orderBy(F.col("version").desc(), F.col("workbook_id").desc())
-    ranked = r.select("workbook_id", "form_key", F.row_number().over(w).alias("pos")).filter(F.col("pos") <= 2)
-    pairs = ranked.groupBy("form_key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 2)
-    sides = ranked.join(pairs.select("form_key"), "form_key").select(
-        "workbook_id", "form_key", F.when(F.col("pos") == 1, F.lit("after")).otherwise(F.lit("before")).alias("side")
+    ver = F.struct("version", "workbook_id")
+    latest = r.groupBy("form_key").agg(F.max(ver).alias("a"))
+    previous = r.join(latest, "form_key").filter(ver < F.col("a")).groupBy("form_key").agg(F.max(ver).alias("b"))
+    pairs = latest.join(previous, "form_key")
+    sides = pairs.select("form_key", F.col("a.workbook_id").alias("workbook_id"), F.lit("after").alias("side")).unionByName(
+        pairs.select("form_key", F.col("b.workbook_id").alias("workbook_id"), F.lit("before").alias("side"))
     )
     lines = c.whole.detail_lines.join(c.whole.accepted, "workbook_id", "left_semi").join(sides, "workbook_id")
     sums = lines.groupBy("form_key", *KEYS, "product").pivot("side", ["before", "after"]).agg(F.sum("qty"))

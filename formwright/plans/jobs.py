@@ -80,3 +80,46 @@ def merge_current_lines(spark: SparkSession, incoming: DataFrame, table_path: st
     merged = reliable_checkpoint(candidates.join(winners, "workbook_id", "left_semi"))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("current_key").parquet(table_path))
+
+
+def scan_uploads(spark: SparkSession, files: DataFrame, out_dir: str) -> None:
+    """Decode uploaded files once and write cells, sheets, merged ranges and rejects.
+
+    ``files`` is a binary-file listing (see ``sources.files.read_upload_folder``).  Cells and
+    fills go to ``cells`` (partitioned by workbook_id); unreadable files to ``rejects``."""
+    from formwright.sources.files import DecodedFiles
+
+    out = out_dir.rstrip("/")
+    d = DecodedFiles(files)
+    d.cells.write.mode("overwrite").partitionBy("workbook_id").parquet(f"{out}/cells")
+    d.sheets.write.mode("overwrite").parquet(f"{out}/sheets")
+    d.merges.write.mode("overwrite").parquet(f"{out}/merges")
+    d.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+
+
+def convert_upload_folder(spark: SparkSession, upload_folder: str, tables_folder: str, out_dir: str) -> None:
+    """List and read the files of an upload folder, decode them on the workers, and write order
+    lines, checks and rejects.  Layouts come from the registry and profiles in ``tables_folder``."""
+    from formwright.plans.forms import distinct_registry, layout_columns
+    from formwright.sources.files import DecodedFiles, read_upload_folder
+    from formwright.streaming.uploads import relative_paths
+    from formwright.tables import FormTables
+
+    t = FormTables(spark, tables_folder)
+    files = relative_paths(read_upload_folder(spark, upload_folder), upload_folder)
+    d = DecodedFiles(files)
+    forms = d.books.select("workbook_id").join(layout_columns(distinct_registry(t)), "workbook_id", "left")
+    p = FormPipeline(forms, d.sheets, d.cells, d.merges, t.layout_profiles, t.batch_lookup)
+    unreadable = d.rejects.select(
+        "workbook_id", F.lit("file").alias("source"), "reason", F.concat(F.lit("file "), "detail").alias("detail")
+    )
+    write_conversion(p, out_dir, "file", unreadable)
+
+
+def write_table_books(spark: SparkSession, folder: str, out_dir: str, sheet_names: list[str] | None = None) -> DataFrame:
+    """Write each form's lines and checks as a plain workbook ``<workbook_id>/tables.xlsx``."""
+    from formwright.plans.queries import write_table_workbooks
+
+    written = save_files(write_table_workbooks(spark, folder, sheet_names), out_dir, "file_path")
+    written.count()
+    return written

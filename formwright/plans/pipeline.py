@@ -74,7 +74,9 @@ class FormPipeline:
         cells = self.cells.join(wanted, ["workbook_id", "sheet_no"], "left_semi")
         merges = self.merges.join(wanted, ["workbook_id", "sheet_no"], "left_semi")
         prepared = prepare_values(merged_grid(cells, merges))
-        return self._stage(prepared.join(self.conf, ["workbook_id", "sheet_no"]))
+        # Each cell carries only its form's header row; other settings come with the layout.
+        rows = self.conf.select("workbook_id", "sheet_no", "header_row")
+        return self._stage(prepared.join(rows, ["workbook_id", "sheet_no"]).drop("sheet_no"))
 
     @cached_property
     def conf(self) -> DataFrame:
@@ -106,7 +108,8 @@ class FormPipeline:
         """Prepared cells with the form's column facts attached."""
         facts = self.layout.select(
             "workbook_id", "raw_names", "names", "is_key", "last_col", "prod_first", "prod_last", "country_c",
-            "store_c", "tally_first", "tally_last", "n_tally_named", *[f"key_col_{k}" for k in range(1, L.MAX_KEYS + 1)],
+            "store_c", "tally_first", "tally_last", "n_tally_named", "drop_rows_with",
+            *[f"key_col_{k}" for k in range(1, L.MAX_KEYS + 1)],
         )
         return self.grid.join(facts, "workbook_id")
 

@@ -60,3 +60,46 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/formwright-stage/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def _write_bytes(target: str, data: bytes) -> None:
+    from pyarrow import fs
+
+    if "://" in target:
+        filesystem, path = fs.FileSystem.from_uri(target)
+    else:
+        filesystem, path = fs.LocalFileSystem(), target.removeprefix("file:")
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(data)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the application (once).
+
+    Steps that run Python on executors (workbook decoding and encoding, file saving) refer to
+    functions of this package; its sources are zipped into the shared checkpoint folder and
+    added to the context with ``addPyFile``."""
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(package_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, base))
+    target = f"{checkpoint_dir(spark).rstrip('/')}/formwright-package/{uuid.uuid4().hex}/formwright.zip"
+    _write_bytes(target, buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwright.session import reliable_checkpoint
+from formwright.session import reliable_checkpoint, ship_package
 
 RECORD_SCHEMA = (
     "kind string, workbook_id string, file_name string, sheet_no int, sheet_name string, visible boolean, "
@@ -92,7 +92,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List and read the files of an upload folder (recursively), without schema inference."""
     return (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-        .select("path", "modification_time", "length", "content")
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )
 
 
@@ -101,6 +101,7 @@ def decode_files(files: DataFrame, max_bytes: int | None = None, stage: bool = T
     from formwright.sources.ooxml import MAX_DECOMPRESSED_BYTES
 
     limit = max_bytes or MAX_DECOMPRESSED_BYTES
+    ship_package(files.sparkSession)
     records = files.select("path", "length", "content").mapInArrow(_decoder(limit), RECORD_SCHEMA)
     return reliable_checkpoint(records) if stage else records
 
