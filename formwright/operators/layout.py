@@ -128,7 +128,10 @@ def row_facts(cells: DataFrame) -> DataFrame:
     One row per ``(workbook_id, row_no)`` with a cell position: whether it repeats the tally
     headers (``is_boundary``), holds a key (``has_key``), holds any value (``nonblank``), holds a
     subtotal marker within the kept columns (``has_marker``), and the values of the country
-    column, the column right of it, the key columns and the store column."""
+    column, the column right of it, the key columns and the store column.
+
+    Only counts and flags are aggregated over all cells (hash aggregation); the few cells of
+    key columns are gathered in a short list per row and picked out afterwards."""
     c = cells.filter(F.col("row_no") > F.col("header_row"))
     v = F.col("value")
     col = F.col("col_no")
@@ -137,24 +140,33 @@ def row_facts(cells: DataFrame) -> DataFrame:
     is_key_col = F.coalesce(F.try_element_at(F.col("is_key"), col), F.lit(False))
     marker = (col <= F.col("last_col")) & F.coalesce(F.array_contains(F.col("drop_rows_with"), v), F.lit(False))
     next_c = F.col("country_c") + 1
+    role_cols = [F.col("country_c"), next_c, F.col("store_c")] + [F.col(f"key_col_{k}") for k in range(1, MAX_KEYS + 1)]
+    is_role = v.isNotNull() & F.coalesce(F.array_contains(F.array(*role_cols), col), F.lit(False))
     aggs = [
         F.count(F.when(in_tally & (v == tally_name), F.lit(1))).alias("_n_match"),
         F.count(F.when(in_tally & tally_name.isNull(), F.lit(1))).alias("_n_block"),
         F.max(is_key_col & v.isNotNull()).alias("has_key"),
         F.max(v.isNotNull()).alias("nonblank"),
         F.max(marker).alias("has_marker"),
-        F.max(F.when(col == F.col("country_c"), v)).alias("country_raw"),
-        F.max(F.when((col == next_c) & (next_c <= F.col("last_col")), v)).alias("next_raw"),
-        F.max(F.when(col == F.col("store_c"), v)).alias("store"),
+        F.collect_list(F.when(is_role, F.struct(col.alias("c"), v.alias("v")))).alias("_roles"),
     ]
-    for k in range(1, MAX_KEYS + 1):
-        aggs.append(F.max(F.when(col == F.col(f"key_col_{k}"), v)).alias(f"key_raw_{k}"))
-    firsts = ["n_tally_named"]
-    facts = c.groupBy("workbook_id", "row_no", *firsts).agg(*aggs)
-    return facts.withColumn(
-        "is_boundary",
-        (F.col("n_tally_named") > 0) & (F.col("_n_match") == F.col("n_tally_named")) & (F.col("_n_block") == 0),
-    ).drop("_n_match", "_n_block", "n_tally_named")
+    keys = ["workbook_id", "row_no", "n_tally_named", "country_c", "store_c", "last_col",
+            *[f"key_col_{k}" for k in range(1, MAX_KEYS + 1)]]
+    facts = c.groupBy(*keys).agg(*aggs)
+
+    def pick(target):
+        found = F.filter(F.col("_roles"), lambda x: x["c"] == target)
+        return F.try_element_at(found, F.lit(1))["v"]
+
+    nxt = F.when(F.col("country_c") + 1 <= F.col("last_col"), pick(F.col("country_c") + 1))
+    out = facts.select(
+        "workbook_id", "row_no", "has_key", "nonblank", "has_marker",
+        pick(F.col("country_c")).alias("country_raw"), nxt.alias("next_raw"), pick(F.col("store_c")).alias("store"),
+        *[pick(F.col(f"key_col_{k}")).alias(f"key_raw_{k}") for k in range(1, MAX_KEYS + 1)],
+        ((F.col("n_tally_named") > 0) & (F.col("_n_match") == F.col("n_tally_named")) & (F.col("_n_block") == 0))
+        .alias("is_boundary"),
+    )
+    return out
 
 
 def boundaries(facts: DataFrame) -> DataFrame:
