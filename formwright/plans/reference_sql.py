@@ -272,6 +272,115 @@ SELECT form_key, max(CASE WHEN rn = 1 THEN workbook_id END) AS latest_workbook_i
   min(submitted_at) AS first_submitted_at, max(CASE WHEN rn = 1 THEN submitted_at END) AS latest_submitted_at
 FROM ranked GROUP BY form_key"""
 
+
+RAW_HEADERS_SQL = "WITH " + PIPELINE_CTES + "SELECT workbook_id, col_no, raw_name FROM columns_"
+
+KEPT_HEADERS_SQL = "WITH " + PIPELINE_CTES + "SELECT workbook_id, col_no, raw_name FROM kept"
+
+NORMALIZED_HEADERS_SQL = "WITH " + PIPELINE_CTES + "SELECT workbook_id, col_no, norm_name AS name FROM kept"
+
+NONBLANK_BODY_ROWS_SQL = "WITH " + PIPELINE_CTES + "SELECT workbook_id, row_no FROM body_rows"
+
+KEPT_BODY_ROWS_SQL = "WITH " + PIPELINE_CTES + "SELECT workbook_id, row_no FROM kept_rows"
+
+COALESCED_COUNTRY_SQL = "WITH " + PIPELINE_CTES + "SELECT workbook_id, row_no, country FROM kept_rows"
+
+PRODUCT_COLUMNS_SQL = "WITH " + PIPELINE_CTES + "SELECT workbook_id, product_col, product FROM products"
+
+SECTIONS_SQL = "WITH " + PIPELINE_CTES + """
+SELECT l.workbook_id, s.row_no, CASE WHEN s.row_no < b.b1 THEN 0 ELSE 1 END AS section_no
+FROM layout l JOIN bounds b USING (workbook_id),
+LATERAL (SELECT unnest(generate_series(l.header_row + 1, coalesce(b.b2 - 1, l.last_row))) AS row_no) s"""
+
+SUMMARY_ROWS_SQL = "WITH " + PIPELINE_CTES + """
+SELECT l.workbook_id, s.row_no, s.row_no - b.b1 AS "offset"
+FROM layout l JOIN bounds b USING (workbook_id),
+LATERAL (SELECT unnest(generate_series(b.b1, least(coalesce(b.b2 - 1, l.last_row), b.b1 + l.nsum - 1))) AS row_no) s"""
+
+UNPIVOTED_SQL = "WITH " + PIPELINE_CTES + """
+SELECT workbook_id, row_no AS src_row, product_col, product, key_1, key_2, key_3, qty FROM product_cells"""
+
+APPENDED_SQL = "WITH " + PIPELINE_CTES + """
+SELECT workbook_id, row_no, product_col, qty, false AS is_total FROM product_cells
+UNION ALL SELECT workbook_id, NULL, product_col, total_qty, true FROM totals"""
+
+POSITIVE_SQL = "WITH " + PIPELINE_CTES + """
+SELECT workbook_id, row_no AS src_row, product_col, qty, false AS is_total FROM product_cells WHERE qty > 0
+UNION ALL SELECT workbook_id, NULL, product_col, total_qty, true FROM totals WHERE total_qty > 0"""
+
+TOTAL_LINES_SQL = "WITH " + PIPELINE_CTES + """
+SELECT workbook_id, product_col, product, key_1, key_2, key_3, qty, src_row, NULL::VARCHAR AS src_col,
+  NULL::VARCHAR AS src_cell, cell_colour, is_total FROM lines WHERE is_total"""
+
+LINEAGE_SQL = "WITH " + PIPELINE_CTES + """
+SELECT workbook_id, product_col, src_row, src_col, src_col || src_row AS src_cell
+FROM (SELECT workbook_id, product_col, row_no AS src_row,
+  (CASE WHEN product_col > 702 THEN chr((65 + ((product_col - 703) // 676) % 26)::INTEGER) ELSE '' END) ||
+  (CASE WHEN product_col > 26 THEN chr((65 + ((product_col - 27) // 26) % 26)::INTEGER) ELSE '' END) ||
+  chr((65 + (product_col - 1) % 26)::INTEGER) AS src_col FROM product_cells WHERE qty > 0)"""
+
+CELL_COLOUR_SQL = "WITH " + PIPELINE_CTES + """
+SELECT workbook_id, product_col, row_no AS src_row, colour AS cell_colour FROM product_cells WHERE qty > 0"""
+
+ENRICHED_SQL = "WITH " + PIPELINE_CTES + """
+SELECT l.workbook_id, l.product_col, l.src_row, l.is_total, k.lookup_row, k.batch, k.vendor_code, k.lead_time_days
+FROM lines l LEFT JOIN lookup k ON k.product_name = l.product"""
+
+SEQUENCED_SQL = "WITH " + PIPELINE_CTES + """
+SELECT workbook_id, line_no, product_col, src_row, is_total, lookup_row FROM order_lines"""
+
+RECONCILED_SQL = "WITH " + PIPELINE_CTES + """
+SELECT workbook_id, product_col, product, main_qty, summary_qty, coalesce(summary_qty = main_qty, false) AS matches
+FROM checks"""
+
+ROW_STYLES_SQL = "WITH " + PIPELINE_CTES + """
+SELECT workbook_id, line_no,
+  CASE WHEN is_total THEN '#e5e5e5'
+       WHEN regexp_full_match(cell_colour, '[0-9A-Fa-f]{8}') AND cell_colour <> '00000000'
+       THEN '#' || substr(cell_colour, 3, 6) END AS bg_colour,
+  is_total AS bold, CASE WHEN is_total THEN 3 END AS border
+FROM order_lines"""
+
+CHOSEN_SHEET_SQL = "WITH " + PIPELINE_CTES + """
+SELECT c.workbook_id, c.sheet_no, s.sheet_name FROM chosen c JOIN sheets s USING (workbook_id, sheet_no)"""
+
+REPORT_NAMES_SQL = "WITH " + PIPELINE_CTES + """
+SELECT c.workbook_id, concat_ws(' ', s.sheet_name, 'Analysis Report.xlsx') AS report_name,
+  c.workbook_id || '/' || concat_ws(' ', s.sheet_name, 'Analysis Report.xlsx') AS report_path
+FROM chosen c JOIN sheets s USING (workbook_id, sheet_no)"""
+
+MERGE_FILLED_SQL = """
+WITH cells AS (SELECT DISTINCT workbook_id, sheet_no, row_no, col_no, value FROM form_cells),
+merges AS (SELECT DISTINCT workbook_id, sheet_no, merge_no, first_row, last_row, first_col, last_col FROM form_merges),
+mrows AS (SELECT m.*, unnest(generate_series(m.first_row, m.last_row)) AS row_no FROM merges m),
+mpos AS (SELECT r.*, unnest(generate_series(r.first_col, r.last_col)) AS col_no FROM mrows r),
+mwin AS (SELECT * FROM (SELECT p.*, row_number() OVER (PARTITION BY workbook_id, sheet_no, row_no, col_no
+  ORDER BY merge_no) AS rn FROM mpos p) WHERE rn = 1),
+both_ AS (
+  SELECT coalesce(c.workbook_id, w.workbook_id) AS workbook_id, coalesce(c.sheet_no, w.sheet_no) AS sheet_no,
+    coalesce(c.row_no, w.row_no) AS row_no, coalesce(c.col_no, w.col_no) AS col_no, c.value AS own, a.value AS anchor
+  FROM cells c FULL OUTER JOIN mwin w ON c.workbook_id = w.workbook_id AND c.sheet_no = w.sheet_no
+    AND c.row_no = w.row_no AND c.col_no = w.col_no
+  LEFT JOIN cells a ON a.workbook_id = w.workbook_id AND a.sheet_no = w.sheet_no AND a.row_no = w.first_row
+    AND a.col_no = w.first_col)
+SELECT workbook_id, sheet_no, row_no, col_no, coalesce(own, anchor) AS value, own IS NULL AS from_merge
+FROM both_ WHERE coalesce(own, anchor) IS NOT NULL"""
+
+PREPARED_CELLS_SQL = f"""
+SELECT workbook_id, sheet_no, row_no, col_no,
+  CASE WHEN {_strip('value')} IN ('NA', 'NONE', 'NAN', 'NULL', '') THEN NULL ELSE {_strip('value')} END AS value
+FROM ({MERGE_FILLED_SQL})"""
+
+CELL_COLOURS_SQL = """
+SELECT DISTINCT workbook_id, sheet_no, row_no, col_no,
+  CASE WHEN fill IS NULL OR fill = '0' THEN '00000000' ELSE fill END AS colour FROM form_cells"""
+
+AMBIGUOUS_LOOKUP_SQL = f"""
+WITH n AS ({NORMALIZED_LOOKUP_SQL})
+SELECT product_name, count(*) AS n_rows, list_sort(list_distinct(list(batch) FILTER (WHERE batch IS NOT NULL)))
+  AS batches
+FROM n WHERE product_name IS NOT NULL GROUP BY product_name HAVING count(*) >= 2"""
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "sales_order_lines": ORDER_LINES_SQL,
@@ -289,4 +398,29 @@ REFERENCE_SQL = {
     "orphan_registry_entries": ORPHAN_ENTRIES_SQL,
     "duplicate_delivery_audit": DUPLICATE_DELIVERIES_SQL,
     "latest_form_versions": LATEST_VERSIONS_SQL,
+    "promote_header": RAW_HEADERS_SQL,
+    "trim_trailing_columns": KEPT_HEADERS_SQL,
+    "normalize_headers": NORMALIZED_HEADERS_SQL,
+    "drop_blank_rows": NONBLANK_BODY_ROWS_SQL,
+    "drop_marker_rows": KEPT_BODY_ROWS_SQL,
+    "coalesce_country": COALESCED_COUNTRY_SQL,
+    "select_product_columns": PRODUCT_COLUMNS_SQL,
+    "split_sections": SECTIONS_SQL,
+    "limit_summary_rows": SUMMARY_ROWS_SQL,
+    "unpivot_order_lines": UNPIVOTED_SQL,
+    "append_total_lines": APPENDED_SQL,
+    "keep_positive_lines": POSITIVE_SQL,
+    "label_total_lines": TOTAL_LINES_SQL,
+    "cell_lineage": LINEAGE_SQL,
+    "attach_cell_colour": CELL_COLOUR_SQL,
+    "enrich_with_batch": ENRICHED_SQL,
+    "sequence_order_lines": SEQUENCED_SQL,
+    "reconcile_totals": RECONCILED_SQL,
+    "report_row_styles": ROW_STYLES_SQL,
+    "select_sheet": CHOSEN_SHEET_SQL,
+    "report_file_names": REPORT_NAMES_SQL,
+    "fill_merged_cells": MERGE_FILLED_SQL,
+    "null_tokens": PREPARED_CELLS_SQL,
+    "normalize_colours": CELL_COLOURS_SQL,
+    "ambiguous_lookup_keys": AMBIGUOUS_LOOKUP_SQL,
 }
