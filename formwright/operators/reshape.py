@@ -1,0 +1,26 @@
+"""Reshaping helpers for tables that arrive already headed (wide) rather than as cell grids."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def unpivot_wide(df: DataFrame, ids: list[str], products: list[str], name_col: str = "product",
+                 value_col: str = "raw") -> DataFrame:
+    """One row per id row and product column of a wide store-by-product table.
+
+    Values are cast to text first, since ``unpivot`` needs one type; nulls are kept, so callers
+    decide how absent quantities count (the form pipeline treats them as implicit zeros)."""
+    text = df.select(*ids, *[F.col(f"`{p}`").cast("string").alias(p) for p in products])
+    return text.unpivot(ids, products, name_col, value_col)
+
+
+def headed_sheet_to_table(headed: DataFrame, names: list[str], row_col: str = "lookup_row") -> DataFrame:
+    """Turn a headed sheet read as (row, column_name, value) cells into one row per sheet row
+    with a column per requested name (null where the row has no such cell)."""
+    return (
+        headed.groupBy(F.col(row_col).cast("long").alias(row_col), *(["workbook_id"] if "workbook_id" in headed.columns else []))
+        .pivot("column_name", list(names))
+        .agg(F.max("value"))
+    )

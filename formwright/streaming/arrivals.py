@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from formwright.tables import SCHEMAS
 
-# How far a repeated log row may trail its first copy in arrival time.  Copies are exact, so
-# they share received_at; the bound only limits how long de-duplication state is kept.
-DUPLICATE_HORIZON = "1 day"
-
 
 def registry_stream(spark: SparkSession, log_path: str, files_per_batch: int | None = None) -> DataFrame:
     """The arrival log (parquet files under ``log_path``) as a stream."""
@@ -24,8 +20,10 @@ def submissions_per_day(log: DataFrame, late_after_hours: int = 24) -> DataFrame
     """Distinct forms submitted per calendar day and how many of them were logged late.
 
     Repeated log rows are dropped across micro-batches; the per-day counts are updated when
-    late rows arrive, however late, since they are grouped by submission day."""
-    deduped = log.withWatermark("received_at", DUPLICATE_HORIZON).dropDuplicatesWithinWatermark(["workbook_id"])
+    late rows arrive, however late, since they are grouped by submission day.  No watermark is
+    used: a row that arrives out of order must still count, so the de-duplication state keeps
+    one key per form (use the RocksDB state store provider for large logs)."""
+    deduped = log.dropDuplicates(["workbook_id"])
     late = (F.unix_timestamp("received_at") - F.unix_timestamp("submitted_at")) > F.lit(late_after_hours * 3600)
     return deduped.groupBy(F.to_date("submitted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_forms"), F.count(F.when(late, F.lit(1))).alias("n_late")
