@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from formwright.plans.forms import Corpus
 from formwright.plans.pipeline import FormPipeline
 from formwright.plans.queries import report_names, with_row_styles
-from formwright.session import reliable_checkpoint
+from formwright.session import release_staged, reliable_checkpoint, staged_mark
 from formwright.sources.reports import report_workbooks, save_files
 
 
@@ -36,25 +36,42 @@ def write_conversion(p: FormPipeline, out_dir: str, source: str, extra_rejects:
 
 def convert_scanned_forms(spark: SparkSession, folder: str, out_dir: str) -> None:
     """Convert every scanned form of ``folder`` and write lines, checks and rejects."""
-    write_conversion(Corpus(spark, folder).scanned, out_dir, "grid")
+    mark = staged_mark()
+    try:
+        write_conversion(Corpus(spark, folder).scanned, out_dir, "grid")
+    finally:
+        release_staged(mark)
 
 
 def convert_uploaded_files(spark: SparkSession, folder: str, out_dir: str) -> None:
     """Convert every uploaded file of ``folder``; unreadable files go to the rejects table."""
+    mark = staged_mark()
     c = Corpus(spark, folder)
     unreadable = c.decoded.rejects.select(
         "workbook_id", F.lit("file").alias("source"), "reason", F.concat(F.lit("file "), "detail").alias("detail")
     )
-    write_conversion(c.uploaded, out_dir, "file", unreadable)
+    try:
+        write_conversion(c.uploaded, out_dir, "file", unreadable)
+    finally:
+        release_staged(mark)
 
 
 def write_reports(spark: SparkSession, folder: str, out_dir: str, keep_cols: list[str] | None = None) -> DataFrame:
     """Encode one report per accepted scanned form on the workers and save it at its report path."""
+    mark = staged_mark()
     p = Corpus(spark, folder).scanned
     books = report_workbooks(with_row_styles(p.order_lines), p.checks, report_names(p.chosen_sheet), keep_cols)
-    written = save_files(books, out_dir, "report_path")
-    written.count()
-    return written
+    return _save_with_manifest(spark, books, out_dir, "report_path", mark)
+
+
+def _save_with_manifest(spark: SparkSession, books: DataFrame, out_dir: str, path_col: str, mark: int) -> DataFrame:
+    """Save the files once, record them in ``<out_dir>/_manifest``, and release staged tables."""
+    manifest = f"{out_dir.rstrip('/')}/_manifest"
+    try:
+        save_files(books, out_dir, path_col).write.mode("overwrite").parquet(manifest)
+    finally:
+        release_staged(mark)
+    return spark.read.parquet(manifest)
 
 
 def merge_current_lines(spark: SparkSession, incoming: DataFrame, table_path: str) -> None:
@@ -77,9 +94,13 @@ def merge_current_lines(spark: SparkSession, incoming: DataFrame, table_path: st
     winners = candidates.groupBy("current_key").agg(F.max(F.struct("version", "workbook_id")).alias("w")).select(
         F.col("w.workbook_id").alias("workbook_id")
     )
-    merged = reliable_checkpoint(candidates.join(winners, "workbook_id", "left_semi"))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("current_key").parquet(table_path))
+    mark = staged_mark()
+    try:
+        merged = reliable_checkpoint(candidates.join(winners, "workbook_id", "left_semi"))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("current_key").parquet(table_path))
+    finally:
+        release_staged(mark)
 
 
 def scan_uploads(spark: SparkSession, files: DataFrame, out_dir: str) -> None:
@@ -90,11 +111,15 @@ def scan_uploads(spark: SparkSession, files: DataFrame, out_dir: str) -> None:
     from formwright.sources.files import DecodedFiles
 
     out = out_dir.rstrip("/")
-    d = DecodedFiles(files)
-    d.cells.write.mode("overwrite").partitionBy("workbook_id").parquet(f"{out}/cells")
-    d.sheets.write.mode("overwrite").parquet(f"{out}/sheets")
-    d.merges.write.mode("overwrite").parquet(f"{out}/merges")
-    d.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    mark = staged_mark()
+    try:
+        d = DecodedFiles(files)
+        d.cells.write.mode("overwrite").partitionBy("workbook_id").parquet(f"{out}/cells")
+        d.sheets.write.mode("overwrite").parquet(f"{out}/sheets")
+        d.merges.write.mode("overwrite").parquet(f"{out}/merges")
+        d.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    finally:
+        release_staged(mark)
 
 
 def convert_upload_folder(spark: SparkSession, upload_folder: str, tables_folder: str, out_dir: str) -> None:
@@ -107,19 +132,22 @@ def convert_upload_folder(spark: SparkSession, upload_folder: str, tables_folder
 
     t = FormTables(spark, tables_folder)
     files = relative_paths(read_upload_folder(spark, upload_folder), upload_folder)
-    d = DecodedFiles(files)
-    forms = d.books.select("workbook_id").join(layout_columns(distinct_registry(t)), "workbook_id", "left")
-    p = FormPipeline(forms, d.sheets, d.cells, d.merges, t.layout_profiles, t.batch_lookup)
-    unreadable = d.rejects.select(
-        "workbook_id", F.lit("file").alias("source"), "reason", F.concat(F.lit("file "), "detail").alias("detail")
-    )
-    write_conversion(p, out_dir, "file", unreadable)
+    mark = staged_mark()
+    try:
+        d = DecodedFiles(files)
+        forms = d.books.select("workbook_id").join(layout_columns(distinct_registry(t)), "workbook_id", "left")
+        p = FormPipeline(forms, d.sheets, d.cells, d.merges, t.layout_profiles, t.batch_lookup)
+        unreadable = d.rejects.select(
+            "workbook_id", F.lit("file").alias("source"), "reason", F.concat(F.lit("file "), "detail").alias("detail")
+        )
+        write_conversion(p, out_dir, "file", unreadable)
+    finally:
+        release_staged(mark)
 
 
 def write_table_books(spark: SparkSession, folder: str, out_dir: str, sheet_names: list[str] | None = None) -> DataFrame:
     """Write each form's lines and checks as a plain workbook ``<workbook_id>/tables.xlsx``."""
     from formwright.plans.queries import write_table_workbooks
 
-    written = save_files(write_table_workbooks(spark, folder, sheet_names), out_dir, "file_path")
-    written.count()
-    return written
+    mark = staged_mark()
+    return _save_with_manifest(spark, write_table_workbooks(spark, folder, sheet_names), out_dir, "file_path", mark)

@@ -59,9 +59,34 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/formwright-stage/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    _STAGED.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+_STAGED: list[str] = []
+
+
+def staged_mark() -> int:
+    """A marker for ``release_staged``: tables staged after it belong to the caller."""
+    return len(_STAGED)
+
+
+def release_staged(since: int) -> None:
+    """Delete the staged tables this process wrote after ``since`` (once their readers are done)."""
+    from pyarrow import fs
+
+    while len(_STAGED) > since:
+        path = _STAGED.pop()
+        if "://" in path:
+            filesystem, local = fs.FileSystem.from_uri(path)
+        else:
+            filesystem, local = fs.LocalFileSystem(), path.removeprefix("file:")
+        try:
+            filesystem.delete_dir(local)
+        except FileNotFoundError:
+            pass
+
+
 _SHIPPED: set[str] = set()
 
 
