@@ -270,3 +270,31 @@ def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("after", F.lit(0)).cast("decimal(18,6)").alias("qty_after"),
     )
     return out.filter(F.col("qty_before") != F.col("qty_after"))
+
+
+# -- follow-up reports ----------------------------------------------------------------------------------
+
+
+def submitter_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per submitting team: how many of its registered forms converted cleanly, disagreed with
+    their own declared totals, or were rejected, for follow-up with the team."""
+    c = Corpus(spark, folder, with_lookup=False)
+    v = c.verdicts.join(c.registry.select("workbook_id", "submitted_by"), "workbook_id")
+    g = v.groupBy("submitted_by").agg(
+        F.count(F.lit(1)).alias("n_forms"),
+        F.count(F.when(F.col("status") == "ok", F.lit(1))).alias("n_ok"),
+        F.count(F.when(F.col("status") == "mismatch", F.lit(1))).alias("n_mismatch"),
+        F.count(F.when(F.col("status") == "rejected", F.lit(1))).alias("n_rejected"),
+    )
+    return g.withColumn("rejected_rate", (F.col("n_rejected") / F.col("n_forms")).cast("double"))
+
+
+def unordered_product_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Product columns of accepted scanned forms that no store row ordered (no positive line),
+    with the column's total, to prune unused products from forms and the catalogue."""
+    p = Corpus(spark, folder, with_lookup=False).scanned
+    ordered = p.detail_lines.select("workbook_id", "product_col").distinct()
+    cols = p.product_totals.join(p.accepted, "workbook_id", "left_semi")
+    return cols.join(ordered, ["workbook_id", "product_col"], "left_anti").select(
+        "workbook_id", "product_col", "product", "total_qty"
+    )

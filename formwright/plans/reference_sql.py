@@ -381,6 +381,11 @@ SELECT product_name, count(*) AS n_rows, list_sort(list_distinct(list(batch) FIL
   AS batches
 FROM n WHERE product_name IS NOT NULL GROUP BY product_name HAVING count(*) >= 2"""
 
+UNORDERED_COLUMNS_SQL = "WITH " + PIPELINE_CTES + """
+SELECT t.workbook_id, t.product_col, t.product, t.total_qty FROM totals t
+WHERE t.workbook_id IN (SELECT workbook_id FROM accepted) AND NOT EXISTS (
+  SELECT 1 FROM product_cells c WHERE c.workbook_id = t.workbook_id AND c.product_col = t.product_col AND c.qty > 0)"""
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "sales_order_lines": ORDER_LINES_SQL,
@@ -423,4 +428,5 @@ REFERENCE_SQL = {
     "null_tokens": PREPARED_CELLS_SQL,
     "normalize_colours": CELL_COLOURS_SQL,
     "ambiguous_lookup_keys": AMBIGUOUS_LOOKUP_SQL,
+    "unordered_product_columns": UNORDERED_COLUMNS_SQL,
 }

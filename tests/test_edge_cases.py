@@ -147,3 +147,22 @@ def test_marker_is_case_sensitive(results):
     lines, checks, _, _ = results
     assert _checks(checks["lower_marker"])["STAND"][0] == D("9")
     assert any(r.src_row == 14 for r in lines["lower_marker"])
+
+
+def test_submitter_report_matches_brute_force(spark, data_root):
+    import os
+
+    from formwright.plans import analytics, queries
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = {r.submitted_by: (r.n_forms, r.n_ok, r.n_mismatch, r.n_rejected)
+           for r in analytics.submitter_quality_report(spark, folder).collect()}
+    verdicts = {r.workbook_id: r.status for r in queries.workbook_verdicts(spark, folder).collect()}
+    teams = {r.workbook_id: r.submitted_by
+             for r in spark.read.parquet(os.path.join(folder, "form_registry.parquet")).collect()}
+    want = {}
+    for wid, team in teams.items():
+        n = want.setdefault(team, [0, 0, 0, 0])
+        n[0] += 1
+        n[["ok", "mismatch", "rejected"].index(verdicts[wid]) + 1] += 1
+    assert got == {k: tuple(v) for k, v in want.items()}
