@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formwright.functions import cell_address, parse_decimal
 from formwright.operators.lookup import normalize_lookup
-from formwright.plans.forms import Corpus
+from formwright.plans.forms import Corpus, corpus_for
 from formwright.plans.pipeline import KEYS, LINE_COLUMNS
 from formwright.tables import FormTables
 
@@ -21,7 +21,7 @@ from formwright.tables import FormTables
 
 def late_arrivals_report(spark: SparkSession, folder: str, threshold_hours: float = 48) -> DataFrame:
     """Forms whose log entry arrived more than ``threshold_hours`` after submission."""
-    r = Corpus(spark, folder).registry
+    r = corpus_for(spark, folder).registry
     delay = (F.unix_timestamp("received_at") - F.unix_timestamp("submitted_at")) / F.lit(3600.0)
     return r.select("workbook_id", "form_key", "submitted_by", "submitted_at", "received_at",
                     delay.cast("double").alias("delay_hours")).filter(F.col("delay_hours") > F.lit(threshold_hours))
@@ -29,7 +29,7 @@ def late_arrivals_report(spark: SparkSession, folder: str, threshold_hours: floa
 
 def latest_form_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Latest submitted version of every form key and how many versions arrived."""
-    r = Corpus(spark, folder).registry.filter(F.col("form_key").isNotNull())
+    r = corpus_for(spark, folder).registry.filter(F.col("form_key").isNotNull())
     return r.groupBy("form_key").agg(
         F.max(F.struct("version", "submitted_at", "workbook_id")).alias("latest"),
         F.countDistinct("workbook_id").alias("n_versions"),
@@ -84,18 +84,18 @@ def current_order_lines(corpus: Corpus) -> DataFrame:
 
 
 def upsert_resubmitted_forms(spark: SparkSession, folder: str) -> DataFrame:
-    return current_order_lines(Corpus(spark, folder))
+    return current_order_lines(corpus_for(spark, folder))
 
 
 def approx_distinct_stores_per_product(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct stores per product (HyperLogLog++, 1% relative standard deviation)."""
-    d = Corpus(spark, folder, with_lookup=False).demand_lines.filter(F.col("store").isNotNull())
+    d = corpus_for(spark, folder).demand_lines.filter(F.col("store").isNotNull())
     return d.groupBy("product").agg(F.approx_count_distinct("store", rsd=0.01).cast("double").alias("est_stores"))
 
 
 def approx_line_qty_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line quantities per product."""
-    d = Corpus(spark, folder, with_lookup=False).demand_lines
+    d = corpus_for(spark, folder).demand_lines
     q = F.percentile_approx(F.col("qty").cast("double"), [0.5, 0.9, 0.99], 10000)
     return d.groupBy("product").agg(F.count(F.lit(1)).alias("n_lines"), q.alias("q")).select(
         "product", "n_lines", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99")
@@ -104,7 +104,7 @@ def approx_line_qty_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_qty(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` products with the largest ordered quantity over current forms."""
-    d = Corpus(spark, folder, with_lookup=False).demand_lines
+    d = corpus_for(spark, folder).demand_lines
     totals = d.groupBy("product").agg(F.sum("qty").cast("decimal(18,6)").alias("qty"))
     top = totals.orderBy(F.col("qty").desc(), F.col("product").asc()).limit(k)
     # At most k rows remain, so a single ordered window is cheap here.
@@ -114,7 +114,7 @@ def top_products_by_qty(spark: SparkSession, folder: str, k: int = 20) -> DataFr
 
 def mismatch_rate_by_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per layout profile: how often declared totals disagree with the recomputed ones."""
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     v = c.verdicts.filter(F.col("status") != "rejected").join(c.registry.select("workbook_id", "profile"), "workbook_id")
     g = v.groupBy("profile").agg(
         F.count(F.lit(1)).alias("n_forms"),
@@ -130,7 +130,7 @@ def mismatch_rate_by_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def colour_flagged_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities of highlighted cells per fill colour and product."""
-    d = Corpus(spark, folder, with_lookup=False).demand_lines.filter(F.col("cell_colour") != F.lit("00000000"))
+    d = corpus_for(spark, folder).demand_lines.filter(F.col("cell_colour") != F.lit("00000000"))
     return d.groupBy("cell_colour", "product").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("qty").cast("decimal(18,6)").alias("qty")
     )
@@ -138,7 +138,7 @@ def colour_flagged_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_product_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered quantity per product per month of submission."""
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     months = c.current_versions.select("workbook_id", F.trunc(F.col("submitted_at").cast("date"), "month").alias("month"))
     d = c.demand_lines.join(months, "workbook_id")
     return d.groupBy("month", "product").agg(
@@ -148,7 +148,7 @@ def monthly_product_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_product_demand(spark: SparkSession, folder: str) -> DataFrame:
     """What each country's stores ordered of each product (country is the first key)."""
-    d = Corpus(spark, folder, with_lookup=False).demand_lines
+    d = corpus_for(spark, folder).demand_lines
     return d.groupBy(F.col("key_1").alias("country"), "product").agg(
         F.sum("qty").cast("decimal(18,6)").alias("qty"), F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("workbook_id").alias("n_forms"),
@@ -159,7 +159,7 @@ def entity_product_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered quantity per business entity (from the file name) and product."""
     from formwright.plans.queries import tag_entity as tagged
 
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     ent = tagged(spark, folder).select("workbook_id", "entity")
     d = c.demand_lines.join(ent, "workbook_id", "left")
     return d.groupBy("entity", "product").agg(
@@ -173,7 +173,7 @@ def _current_products(c: Corpus) -> DataFrame:
 
 def unmatched_lookup_products(spark: SparkSession, folder: str) -> DataFrame:
     """Product names on current forms that the batch lookup does not cover."""
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     names = normalize_lookup(c.tables.batch_lookup).filter(F.col("product_name").isNotNull()).select(
         F.col("product_name").alias("product")
     ).distinct()
@@ -190,7 +190,7 @@ def unmatched_lookup_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Product names used on current forms with their reach and volume."""
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     totals = c.whole.product_totals.join(c.current_versions.select("workbook_id"), "workbook_id", "left_semi")
     per = totals.groupBy("product").agg(
         F.countDistinct("workbook_id").alias("n_forms"), F.sum("total_qty").cast("decimal(18,6)").alias("total_qty")
@@ -203,7 +203,7 @@ def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Product names that form authors spell in several ways."""
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     p = c.whole.products.join(c.whole.accepted, "workbook_id", "left_semi")
     g = p.groupBy(F.col("norm_name").alias("name")).agg(
         F.array_sort(F.collect_set("raw_name")).alias("spellings"), F.countDistinct("workbook_id").alias("n_forms")
@@ -216,21 +216,21 @@ def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def unparsed_quantity_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Product cells holding text that is not a number (counted as zero)."""
-    p = Corpus(spark, folder, with_lookup=False).whole
+    p = corpus_for(spark, folder).whole
     cells = p.product_cells.join(p.accepted, "workbook_id", "left_semi").filter(parse_decimal("raw").isNull())
     return cells.select("workbook_id", cell_address("product_col", "row_no").alias("src_cell"), "product", "raw")
 
 
 def merged_quantity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines whose quantity was copied from a merged range."""
-    p = Corpus(spark, folder, with_lookup=False).whole
+    p = corpus_for(spark, folder).whole
     d = p.detail_lines.join(p.accepted, "workbook_id", "left_semi").filter(F.col("from_merge"))
     return d.select("workbook_id", "src_cell", cell_address("anchor_col", "anchor_row").alias("anchor_cell"), "qty")
 
 
 def form_layout_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The layout found in every accepted form."""
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     p = c.whole
     acc = p.accepted
     n_products = p.products.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("n_products"))
@@ -252,7 +252,7 @@ def form_layout_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per store key and product: quantity in the previous accepted version against the latest."""
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     acc = c.verdicts.filter(F.col("status") != "rejected").select("workbook_id")
     r = c.registry.filter(F.col("form_key").isNotNull()).join(acc, "workbook_id", "left_semi")
     ver = F.struct("version", "workbook_id")
@@ -278,7 +278,7 @@ def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
 def submitter_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per submitting team: how many of its registered forms converted cleanly, disagreed with
     their own declared totals, or were rejected, for follow-up with the team."""
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     v = c.verdicts.join(c.registry.select("workbook_id", "submitted_by"), "workbook_id")
     g = v.groupBy("submitted_by").agg(
         F.count(F.lit(1)).alias("n_forms"),
@@ -292,7 +292,7 @@ def submitter_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def unordered_product_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Product columns of accepted scanned forms that no store row ordered (no positive line),
     with the column's total, to prune unused products from forms and the catalogue."""
-    p = Corpus(spark, folder, with_lookup=False).scanned
+    p = corpus_for(spark, folder).scanned
     ordered = p.detail_lines.select("workbook_id", "product_col").distinct()
     cols = p.product_totals.join(p.accepted, "workbook_id", "left_semi")
     return cols.join(ordered, ["workbook_id", "product_col"], "left_anti").select(

@@ -118,3 +118,44 @@ class Corpus:
         """Detail lines of current forms, each once (lookup matches do not multiply them)."""
         d = self.whole.detail_lines.join(self.whole.accepted, "workbook_id", "left_semi")
         return d.join(self.current_versions.select("workbook_id"), "workbook_id", "left_semi")
+
+
+def folder_fingerprint(folder: str) -> tuple:
+    """Paths, sizes and modification times of the input tables of ``folder``."""
+    from pyarrow import fs
+
+    from formwright.tables import SCHEMAS
+
+    if "://" in folder:
+        filesystem, base = fs.FileSystem.from_uri(folder)
+    else:
+        filesystem, base = fs.LocalFileSystem(), folder.removeprefix("file:")
+    entries = []
+    for name in sorted(SCHEMAS):
+        path = f"{base.rstrip('/')}/{name}.parquet"
+        info = filesystem.get_file_info(path)
+        if info.type == fs.FileType.Directory:
+            infos = filesystem.get_file_info(fs.FileSelector(path, recursive=True))
+        else:
+            infos = [info]
+        entries += [(i.path, i.size, i.mtime_ns) for i in infos if i.type == fs.FileType.File]
+    return tuple(entries)
+
+
+_CORPORA: dict[tuple, tuple] = {}
+
+
+def corpus_for(spark: SparkSession, folder: str) -> Corpus:
+    """The corpus of ``folder`` for this application, reused while its input files are unchanged.
+
+    Queries over the same snapshot then share the staged steps (prepared grid, layout, row
+    facts, decoded files) instead of recomputing them; any change to the input files starts a
+    new corpus."""
+    key = (spark.sparkContext.applicationId, folder)
+    fingerprint = folder_fingerprint(folder)
+    hit = _CORPORA.get(key)
+    if hit is not None and hit[0] == fingerprint:
+        return hit[1]
+    corpus = Corpus(spark, folder)
+    _CORPORA[key] = (fingerprint, corpus)
+    return corpus

@@ -17,7 +17,7 @@ from formwright.operators.lookup import scan_all_sheets as _scan_all_sheets
 from formwright.operators.ordering import global_rank
 from formwright.operators.profiles import SETTINGS_COLUMNS, resolve_profiles as _resolve, select_sheet as _select
 from formwright.operators.profiles import tag_entity as _tag_entity
-from formwright.plans.forms import Corpus, layout_columns
+from formwright.plans.forms import corpus_for, layout_columns
 from formwright.plans.pipeline import CHECK_COLUMNS, KEYS, LINE_COLUMNS
 from formwright.tables import FormTables
 
@@ -25,17 +25,17 @@ from formwright.tables import FormTables
 
 
 def resolve_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    c = Corpus(spark, folder)
+    c = corpus_for(spark, folder)
     return _resolve(layout_columns(c.registry), c.tables.layout_profiles).select(*SETTINGS_COLUMNS)
 
 
 def select_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    return Corpus(spark, folder, with_lookup=False).scanned.chosen_sheet
+    return corpus_for(spark, folder).scanned.chosen_sheet
 
 
 def tag_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Entity code found in each registered form's file name."""
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     t = c.tables
     scanned = t.form_sheets.groupBy("workbook_id").agg(F.min("file_name").alias("file_name"))
     files = t.form_files.select(F.col("path").alias("workbook_id"),
@@ -74,8 +74,8 @@ def normalize_colours(spark: SparkSession, folder: str) -> DataFrame:
 # -- layout ---------------------------------------------------------------------------------------------
 
 
-def _scanned(spark, folder, with_lookup=False):
-    return Corpus(spark, folder, with_lookup=with_lookup).scanned
+def _scanned(spark, folder):
+    return corpus_for(spark, folder).scanned
 
 
 def promote_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +193,7 @@ def ambiguous_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_with_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup payload of every detail and total line, before the lines are filtered to accepted forms."""
-    p = _scanned(spark, folder, with_lookup=True)
+    p = _scanned(spark, folder)
     detail = p.detail_lines.drop("from_merge", "anchor_row", "anchor_col", "store")
     lines = detail.unionByName(p.total_lines)
     lk = _norm_lookup(FormTables(spark, folder).batch_lookup).filter(F.col("product_name").isNotNull())
@@ -204,7 +204,7 @@ def enrich_with_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched, traceable order lines of every scanned form."""
-    return _scanned(spark, folder, with_lookup=True).order_lines
+    return _scanned(spark, folder).order_lines
 
 
 def sequence_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,12 +283,12 @@ def scan_all_sheets(spark: SparkSession, folder: str, sheet_names: list[str] | N
 
 
 def workbook_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return Corpus(spark, folder, with_lookup=False).verdicts
+    return corpus_for(spark, folder).verdicts
 
 
 def reject_bad_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Forms that cannot be converted, per arrival path (scanned grid or uploaded file)."""
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     grid = c.scanned.form_status.filter(F.col("reason").isNotNull()).select(
         "workbook_id", F.lit("grid").alias("source"), "reason",
         F.concat(F.lit("scanned grid rejected: "), F.col("reason")).alias("detail"),
@@ -307,26 +307,26 @@ def reject_bad_forms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
-    d = Corpus(spark, folder, with_lookup=False).decoded
+    d = corpus_for(spark, folder).decoded
     return d.cells.filter(F.col("value").isNotNull()).select("workbook_id", "sheet_no", "row_no", "col_no", "value")
 
 
 def scan_cell_fills(spark: SparkSession, folder: str) -> DataFrame:
-    d = Corpus(spark, folder, with_lookup=False).decoded
+    d = corpus_for(spark, folder).decoded
     return d.cells.filter(F.col("fill").isNotNull()).select("workbook_id", "sheet_no", "row_no", "col_no", "fill")
 
 
 def form_files_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    c = Corpus(spark, folder, with_lookup=False)
+    c = corpus_for(spark, folder)
     return c.decoded.inventory(c.registry)
 
 
 def form_files_to_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return Corpus(spark, folder).uploaded.order_lines
+    return corpus_for(spark, folder).uploaded.order_lines
 
 
 def form_files_cross_check(spark: SparkSession, folder: str) -> DataFrame:
-    return Corpus(spark, folder, with_lookup=False).uploaded.checks
+    return corpus_for(spark, folder).uploaded.checks
 
 
 # -- report workbooks -------------------------------------------------------------------------------------
@@ -336,7 +336,7 @@ def write_report_workbooks(spark: SparkSession, folder: str, keep_cols: list[str
     """One styled report workbook per accepted form (bytes in ``content``); see ``jobs.write_reports``."""
     from formwright.sources.reports import report_workbooks
 
-    p = _scanned(spark, folder, with_lookup=True)
+    p = _scanned(spark, folder)
     return report_workbooks(with_row_styles(p.order_lines), p.checks, report_names(p.chosen_sheet), keep_cols)
 
 
@@ -344,7 +344,7 @@ def write_table_workbooks(spark: SparkSession, folder: str, sheet_names: list[st
     """Each form's order lines and cross-check as plain sheets of one workbook per form."""
     from formwright.sources.reports import table_workbooks
 
-    p = _scanned(spark, folder, with_lookup=True)
+    p = _scanned(spark, folder)
     books = table_workbooks([(p.order_lines, "workbook_id", ["line_no"]), (p.checks, "workbook_id", ["product_col"])],
                             sheet_names)
     return books.select("file_key", F.concat(F.col("file_key"), F.lit("/tables.xlsx")).alias("file_path"),
