@@ -66,6 +66,7 @@ def test_upload_stream_survives_restart(spark):
     root = tempfile.mkdtemp(prefix="formwright-uploads-")
     work = tempfile.mkdtemp(prefix="formwright-stream-")
     book = encode_workbook([SheetData("Spring", [], _grid_rows(WORKED_ROWS), merges=WORKED_MERGES, with_header=False)])
+    # Made-up log rows and lookup for the test; "bad.xlsx" is deliberately not a workbook.
     registry = spark.createDataFrame(
         [("in/a.xlsx", "Regular", None), ("in/b.xlsx", None, None), ("in/c.xlsx", "Regular", None)],
         "workbook_id string, profile string, sheet_override string")

@@ -19,7 +19,7 @@ PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 def hand_written_workbook() -> bytes:
-    """A workbook written part by part, independent of the library's writer."""
+    """A workbook written part by part, independent of the library's writer (contents made up)."""
     parts = {
         "[Content_Types].xml": '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>',
         "_rels/.rels": f'<Relationships xmlns="{PKG}"><Relationship Id="r1" Type="{REL}/officeDocument" '
@@ -93,6 +93,7 @@ def test_decoder_reads_hand_written_workbook(spark):
 
 
 def test_broken_files_are_rejected(spark):
+    # Broken uploads made up for the test: a lock file, an empty file, a cut archive, CSV text.
     good = hand_written_workbook()
     truncated = good[: len(good) // 2]
     entries = [("up/~$lock.xlsx", b"\x00\x01junk"), ("up/empty.xlsx", b""), ("up/cut.xlsx", truncated),
