@@ -73,16 +73,13 @@ class Corpus:
         return self.decoded.books.select("workbook_id").join(self.scanned_ids, "workbook_id", "left_anti")
 
     @cached_property
-    def whole(self) -> FormPipeline:
-        """Every registered workbook with a grid: scanned first, else its decoded file."""
-        t, d = self.tables, self.decoded
-        files = self.file_only_ids
-        grid_ids = self.scanned_ids.unionByName(files)
-        forms = layout_columns(self.registry).join(grid_ids, "workbook_id", "left_semi")
-        sheets = t.form_sheets.unionByName(d.sheets.join(files, "workbook_id", "left_semi"))
-        cells = t.form_cells.unionByName(d.cells.join(files, "workbook_id", "left_semi"))
-        merges = t.form_merges.unionByName(d.merges.join(files, "workbook_id", "left_semi"))
-        return FormPipeline(forms, sheets, cells, merges, t.layout_profiles, self.lookup)
+    def whole(self) -> "CombinedPipeline":
+        """Every registered workbook with a grid: scanned first, else its decoded file.
+
+        A form's results never depend on other forms, so this is the scanned pipeline joined
+        with the upload pipeline's registered, file-only forms; both keep their staged steps."""
+        file_forms = self.file_only_ids.join(self.registry.select("workbook_id"), "workbook_id", "left_semi")
+        return CombinedPipeline(self.scanned, self.uploaded, file_forms)
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -159,3 +156,23 @@ def corpus_for(spark: SparkSession, folder: str) -> Corpus:
     corpus = Corpus(spark, folder)
     _CORPORA[key] = (fingerprint, corpus)
     return corpus
+
+
+class CombinedPipeline:
+    """Two pipelines over disjoint sets of forms read as one: every step is the union of the
+    first pipeline's rows and the second pipeline's rows for ``second_ids``."""
+
+    def __init__(self, first: FormPipeline, second: FormPipeline, second_ids: DataFrame):
+        self.first = first
+        self.second = second
+        self.second_ids = second_ids
+        self._steps: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name in ("first", "second", "second_ids"):
+            raise AttributeError(name)
+        if name not in self._steps:
+            a = getattr(self.first, name)
+            b = getattr(self.second, name).join(self.second_ids, "workbook_id", "left_semi")
+            self._steps[name] = a.unionByName(b)
+        return self._steps[name]
