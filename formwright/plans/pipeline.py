@@ -262,7 +262,8 @@ class FormPipeline:
             self.enriched_lines, ["workbook_id"], ["product_col", detail_block],
             [F.col("is_total").asc(), F.col("src_row").asc(), F.col("lookup_row").asc_nulls_first()], "line_no",
         )
-        return numbered.select(*LINE_COLUMNS)
+        # Staged: reports, row styles, sorting and the current-lines table all read the lines.
+        return self._stage(numbered.select(*LINE_COLUMNS))
 
     # -- checks and verdicts ------------------------------------------------------------------
     @cached_property
