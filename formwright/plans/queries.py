@@ -9,16 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwright.functions import cell_address, column_letters, strip_whitespace
 from formwright.functions.colours import TOTAL_BACKGROUND, TOTAL_BORDER, background_colour
 from formwright.operators import grid as G
 from formwright.operators.lookup import ambiguous_lookup_keys as _ambiguous, headed_sheet, normalize_lookup as _norm_lookup
 from formwright.operators.lookup import scan_all_sheets as _scan_all_sheets
 from formwright.operators.ordering import global_rank
-from formwright.operators.profiles import SETTINGS_COLUMNS, resolve_profiles as _resolve, select_sheet as _select
+from formwright.operators.profiles import SETTINGS_COLUMNS, resolve_profiles as _resolve
 from formwright.operators.profiles import tag_entity as _tag_entity
 from formwright.plans.forms import corpus_for, layout_columns
-from formwright.plans.pipeline import CHECK_COLUMNS, KEYS, LINE_COLUMNS
+from formwright.plans.pipeline import CHECK_COLUMNS, KEYS
 from formwright.tables import FormTables
 
 # -- settings and sheets ---------------------------------------------------------------------------
