@@ -386,6 +386,11 @@ SELECT t.workbook_id, t.product_col, t.product, t.total_qty FROM totals t
 WHERE t.workbook_id IN (SELECT workbook_id FROM accepted) AND NOT EXISTS (
   SELECT 1 FROM product_cells c WHERE c.workbook_id = t.workbook_id AND c.product_col = t.product_col AND c.qty > 0)"""
 
+SORT_RANK_SQL = "WITH " + PIPELINE_CTES + """
+SELECT workbook_id, line_no, row_number() OVER (ORDER BY key_1 ASC NULLS FIRST, qty DESC NULLS LAST,
+  workbook_id ASC, line_no ASC) AS sort_rank
+FROM order_lines"""
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "sales_order_lines": ORDER_LINES_SQL,
@@ -429,4 +434,5 @@ REFERENCE_SQL = {
     "normalize_colours": CELL_COLOURS_SQL,
     "ambiguous_lookup_keys": AMBIGUOUS_LOOKUP_SQL,
     "unordered_product_columns": UNORDERED_COLUMNS_SQL,
+    "sort_results": SORT_RANK_SQL,
 }
