@@ -42,7 +42,12 @@ def file_kind(path: str, length: int | None) -> str | None:
 
 
 def _records_of(path: str, length, content: bytes, max_bytes: int):
-    from formwright.sources.ooxml import UnreadableWorkbook, decode
+    """Records of one file, streamed as they are decoded.
+
+    A file that turns out to be unreadable part-way ends with a reject record; its earlier
+    records are dropped downstream (``DecodedFiles``), so a file contributes all its cells or
+    none.  The ``book`` record comes last and only for files decoded to the end."""
+    from formwright.sources.ooxml import UnreadableWorkbook, iter_sheet, open_workbook
 
     base = posixpath.basename(path)
     kind = file_kind(path, length)
@@ -50,25 +55,29 @@ def _records_of(path: str, length, content: bytes, max_bytes: int):
         yield {"kind": "reject", "workbook_id": path, "file_name": base, "reason": "unreadable", "detail": kind}
         return
     try:
-        records = decode(content, max_bytes)
+        book = open_workbook(content, max_bytes)
+        for s in book.sheets:
+            yield {"kind": "sheet", "workbook_id": path, "file_name": base, "sheet_no": s.sheet_no,
+                   "sheet_name": s.name, "visible": s.visible}
+            for rec in iter_sheet(book, s):
+                if rec[0] == "cell":
+                    yield {"kind": "cell", "workbook_id": path, "sheet_no": s.sheet_no, "row_no": rec[1],
+                           "col_no": rec[2], "value": rec[3], "fill": rec[4]}
+                else:
+                    yield {"kind": "merge", "workbook_id": path, "sheet_no": s.sheet_no, "merge_no": rec[1],
+                           "first_row": rec[2], "last_row": rec[3], "first_col": rec[4], "last_col": rec[5]}
     except UnreadableWorkbook as exc:
         yield {"kind": "reject", "workbook_id": path, "file_name": base, "reason": "unreadable",
                "detail": f"corrupt: {exc}"}
         return
-    sheets = [r[1] for r in records if r[0] == "sheet"]
-    yield {"kind": "book", "workbook_id": path, "file_name": base, "n_sheets": len(sheets),
-           "n_hidden_sheets": sum(1 for s in sheets if not s.visible)}
-    for rec in records:
-        if rec[0] == "sheet":
-            s = rec[1]
-            yield {"kind": "sheet", "workbook_id": path, "file_name": base, "sheet_no": s.sheet_no,
-                   "sheet_name": s.name, "visible": s.visible}
-        elif rec[1] == "cell":
-            yield {"kind": "cell", "workbook_id": path, "sheet_no": rec[0], "row_no": rec[2], "col_no": rec[3],
-                   "value": rec[4], "fill": rec[5]}
-        else:
-            yield {"kind": "merge", "workbook_id": path, "sheet_no": rec[0], "merge_no": rec[2], "first_row": rec[3],
-                   "last_row": rec[4], "first_col": rec[5], "last_col": rec[6]}
+    except Exception as exc:
+        # Any other failure inside one file (such as a broken deflate stream) rejects that file
+        # only; a bad upload never fails the job.
+        yield {"kind": "reject", "workbook_id": path, "file_name": base, "reason": "unreadable",
+               "detail": f"corrupt: {type(exc).__name__}: {exc}"}
+        return
+    yield {"kind": "book", "workbook_id": path, "file_name": base, "n_sheets": len(book.sheets),
+           "n_hidden_sheets": sum(1 for s in book.sheets if not s.visible)}
 
 
 def _decoder(max_bytes: int):
@@ -119,7 +128,12 @@ class DecodedFiles:
         self.records = decode_files(files, max_bytes=max_bytes, stage=stage)
 
     def _kind(self, kind: str) -> DataFrame:
-        return self.records.filter(F.col("kind") == F.lit(kind))
+        records = self.records.filter(F.col("kind") == F.lit(kind))
+        if kind in ("sheet", "cell", "merge"):
+            # Records of a file that failed part-way are dropped: files count whole or not at all.
+            failed = self.records.filter(F.col("kind") == F.lit("reject")).select("workbook_id")
+            records = records.join(failed, "workbook_id", "left_anti")
+        return records
 
     @property
     def sheets(self) -> DataFrame:

@@ -239,10 +239,8 @@ def iter_sheet(book: Workbook, sheet: Sheet):
 
 
 def decode(content: bytes, max_bytes: int = MAX_DECOMPRESSED_BYTES):
-    """All records of a workbook: ('sheet', Sheet) then the records of ``iter_sheet`` per sheet.
-
-    The whole file is decoded before anything is returned, so an unreadable file yields either
-    everything or an ``UnreadableWorkbook`` error, never part of its cells."""
+    """All records of a workbook as a list: ('sheet', Sheet) then the records of ``iter_sheet``
+    per sheet (for small files and tests; the Spark source streams them instead)."""
     book = open_workbook(content, max_bytes)
     out = []
     for sheet in book.sheets:

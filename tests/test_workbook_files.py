@@ -145,3 +145,18 @@ def test_number_text(value, expected):
     from formwright.sources.ooxml import number_text
 
     assert number_text(value) == expected
+
+
+def test_file_failing_part_way_contributes_nothing(spark):
+    # A made-up workbook whose sheet data is deliberately corrupted after the workbook part.
+    book = encode_workbook([SheetData("S", ["a"], [[str(i)] for i in range(2000)])])
+    info = zipfile.ZipFile(io.BytesIO(book)).getinfo("xl/worksheets/sheet1.xml")
+    bad = bytearray(book)
+    start = info.header_offset + 30 + len(info.filename) + len(info.extra) + 20
+    for k in range(start, start + 40):
+        bad[k] ^= 0x55
+    d = DecodedFiles(_files(spark, [("up/broken.xlsx", bytes(bad)), ("up/fine.xlsx", book)]))
+    assert {r.workbook_id for r in d.rejects.collect()} == {"up/broken.xlsx"}
+    assert {r.workbook_id for r in d.sheets.collect()} == {"up/fine.xlsx"}
+    assert d.cells.filter("workbook_id = 'up/broken.xlsx'").count() == 0
+    assert d.cells.count() == 2001
