@@ -391,6 +391,47 @@ SELECT workbook_id, line_no, row_number() OVER (ORDER BY key_1 ASC NULLS FIRST,
   workbook_id ASC, line_no ASC) AS sort_rank
 FROM order_lines"""
 
+SETTINGS_SQL = """
+WITH reg AS (SELECT DISTINCT workbook_id, profile, sheet_override FROM form_registry)
+SELECT f.workbook_id, f.profile,
+  coalesce(p.main_header_row, 7) + coalesce(p.number_of_header_rows, 1) AS header_row,
+  coalesce(p.main_header_row, 7) AS main_header_row, coalesce(p.number_of_header_rows, 1) AS number_of_header_rows,
+  coalesce(p.props_header_start_col, 5) AS props_header_start_col,
+  coalesce(p.props_header_tally_first, 5) AS props_header_tally_first,
+  coalesce(p.props_header_end_col, -1) AS props_header_end_col,
+  coalesce(p.no_summary_table_rows, 3) AS no_summary_table_rows,
+  coalesce(p.summary_table_sum_row, 1) AS summary_table_sum_row,
+  coalesce(f.sheet_override, p.sheet_name, '') AS sheet_name, coalesce(p.country_col, 'COUNTRY NAME') AS country_col,
+  coalesce(p.main_cols, ['COUNTRY NAME']) AS main_cols, coalesce(p.drop_rows_with, ['Total:']) AS drop_rows_with,
+  coalesce(p.entity_list, ['EAX', 'EBX', 'ECX']) AS entity_list
+FROM reg f LEFT JOIN layout_profiles p ON f.profile = p.profile"""
+
+ENTITY_SQL = f"""
+WITH s AS ({SETTINGS_SQL}),
+names AS (
+  SELECT r.workbook_id, coalesce(
+    (SELECT min(file_name) FROM form_sheets x WHERE x.workbook_id = r.workbook_id),
+    (SELECT regexp_extract(path, '[^/]*$') FROM form_files y WHERE y.path = r.workbook_id)) AS file_name
+  FROM (SELECT DISTINCT workbook_id FROM form_registry) r)
+SELECT n.workbook_id, n.file_name,
+  list_filter(s.entity_list, lambda e: contains(n.file_name, e))[-1] AS entity
+FROM names n JOIN s USING (workbook_id) WHERE n.file_name IS NOT NULL"""
+
+HEADED_SHEETS_SQL = f"""
+WITH c AS (SELECT DISTINCT workbook_id, sheet_no, row_no, col_no, value FROM form_cells),
+names AS (SELECT workbook_id, sheet_no, col_no, {_strip('value')} AS column_name FROM c
+  WHERE row_no = 1 AND value IS NOT NULL),
+body AS (SELECT workbook_id, sheet_no, row_no, col_no, {_strip('value')} AS value FROM c WHERE row_no > 1)
+SELECT b.workbook_id, b.sheet_no, s.sheet_name, b.row_no, b.col_no, n.column_name, b.value
+FROM body b JOIN names n USING (workbook_id, sheet_no, col_no)
+JOIN (SELECT DISTINCT workbook_id, sheet_no, sheet_name FROM form_sheets) s USING (workbook_id, sheet_no)
+WHERE b.value IS NOT NULL AND b.value <> ''"""
+
+LOOKUP_SHEET_SQL = "WITH " + PIPELINE_CTES + f""",
+headed AS ({HEADED_SHEETS_SQL})
+SELECT h.workbook_id, h.row_no AS lookup_row, h.col_no, h.column_name, h.value
+FROM headed h JOIN chosen c ON c.workbook_id = h.workbook_id AND c.sheet_no = h.sheet_no"""
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "sales_order_lines": ORDER_LINES_SQL,
@@ -435,4 +476,8 @@ REFERENCE_SQL = {
     "ambiguous_lookup_keys": AMBIGUOUS_LOOKUP_SQL,
     "unordered_product_columns": UNORDERED_COLUMNS_SQL,
     "sort_results": SORT_RANK_SQL,
+    "resolve_profiles": SETTINGS_SQL,
+    "tag_entity": ENTITY_SQL,
+    "scan_all_sheets": HEADED_SHEETS_SQL,
+    "scan_lookup_table": LOOKUP_SHEET_SQL,
 }
