@@ -106,8 +106,8 @@ def explode_range(df: DataFrame, start: Column, stop: Column, out_col: str,
 
     Long ranges are first cut into chunks, which are spread over the cluster before the
     chunks are expanded, so one huge range is not generated by a single task."""
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Spread over the cluster's task slots (an explicit count, which adaptive execution keeps).
+    n = df.sparkSession.sparkContext.defaultParallelism
     d = df.withColumn("_er_start", start).withColumn("_er_stop", stop).filter(F.col("_er_stop") >= F.col("_er_start"))
     d = d.withColumn(
         "_er_chunk",

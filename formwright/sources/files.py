@@ -114,7 +114,7 @@ def decode_files(files: DataFrame, max_bytes: int | None = None, stage: bool = T
     ship_package(spark)
     # Decoding is CPU-bound Python; spread the files over all task slots by path (an explicit
     # count, so adaptive execution keeps it) instead of decoding whole input splits in one task.
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = spark.sparkContext.defaultParallelism
     spread = files.select("path", "length", "content").repartition(n, "path")
     records = spread.mapInArrow(_decoder(limit), RECORD_SCHEMA)
     return reliable_checkpoint(records) if stage else records
