@@ -17,6 +17,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from formwright.llm.text import extended
 from formwright.session import ship_package
 
 #: Elements whose content is never text of the page.
@@ -175,15 +176,16 @@ def main_text(page: str, tree) -> str:
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
-    """Add the main text of each page; all other columns stay, one of the same name is replaced.
+    """Add the main text of each page; all other columns stay, one of the same name is replaced
+    (it must not be the html itself).
 
     A null, empty or textless page has an empty main text.  Broken markup is read as far as it
     goes: unclosed elements end with the page."""
     ship_package(pages.sparkSession)
     tree = train_tree()
-    rows = pages.drop(text_col) if text_col != html_col else pages
+    rows = pages.drop(text_col)
     place = rows.columns.index(html_col)
-    schema = rows.schema.add(text_col, "string")
+    schema = extended(rows, f"`{text_col}` string")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = " \t\n\x0b\f\r"
@@ -17,6 +18,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def extended(rows: DataFrame, columns: str) -> StructType:
+    """The schema of ``rows`` followed by the given columns, written as DDL."""
+    return StructType([*rows.schema.fields, *StructType.fromDDL(columns).fields])
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; null and blank texts have none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

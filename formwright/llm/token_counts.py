@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from formwright.llm.text import extended
 from formwright.session import ship_package
 
 #: Marks the start of a word in the vocabulary.
@@ -108,7 +109,7 @@ def count_tokens(docs: DataFrame, pieces_path: str | None = None, text_col: str
         load_pieces(pieces_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
     rows = docs.drop("n_words", "n_tokens")
     place = rows.columns.index(text_col)
-    schema = rows.schema.add("n_words", "long").add("n_tokens", "long")
+    schema = extended(rows, "n_words bigint, n_tokens bigint")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(pieces.value)
