@@ -11,6 +11,7 @@ from formwright.llm.packing import pack_documents
 from formwright.llm.pages import extract_main_text
 from formwright.llm.pii import BASE_KINDS, detect_pii
 from formwright.llm.quality import judge_quality
+from formwright.llm.repeats import remove_repeats
 from formwright.llm.text import read_table
 from formwright.llm.token_counts import count_tokens
 from formwright.llm.topk import search_top_k
@@ -60,6 +61,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 200-byte strings that occur twice or more."""
+    return remove_repeats(read_table(spark, folder, "documents"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the pattern spans, and all spans."""
     found = detect_pii(read_table(spark, folder, "documents").select("doc_id", "text"))
