@@ -59,10 +59,11 @@ def kept_columns(columns: DataFrame) -> DataFrame:
 
 def _dense(values_by_col, size) -> F.Column:
     """Array indexed by column number (1-based) from a list of (col_no, value) structs."""
-    return F.transform(
-        F.sequence(F.lit(1), size),
-        lambda i: F.try_element_at(F.map_from_entries(values_by_col), i),
-    )
+    # The one-element array holds the map, which is thus built once and not for every column.
+    return F.get(F.transform(
+        F.array(F.map_from_entries(values_by_col)),
+        lambda by_col: F.transform(F.sequence(F.lit(1), size), lambda i: F.try_element_at(by_col, i)),
+    ), F.lit(0))
 
 
 def form_layout(conf: DataFrame, extent: DataFrame, columns: DataFrame, kept: DataFrame) -> DataFrame:

@@ -113,7 +113,9 @@ def explode_range(df: DataFrame, start: Column, stop: Column, out_col: str,
         "_er_chunk",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_er_stop") - F.col("_er_start")) / F.lit(chunk)).cast("int"))),
     )
-    d = d.repartition(n, "_er_chunk", "_er_start")
+    # Most forms start their ranges at the same row, so the form is part of the key.
+    owner = [c for c in ("workbook_id",) if c in d.columns]
+    d = d.repartition(n, *owner, "_er_chunk", "_er_start")
     lo = F.col("_er_start") + F.col("_er_chunk") * F.lit(chunk)
     hi = F.least(F.col("_er_stop"), lo + F.lit(chunk - 1))
     return d.withColumn(out_col, F.explode(F.sequence(lo, hi))).drop("_er_start", "_er_stop", "_er_chunk")

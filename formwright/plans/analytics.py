@@ -105,7 +105,7 @@ def approx_line_qty_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def top_products_by_qty(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` products with the largest ordered quantity over current forms."""
     d = corpus_for(spark, folder).demand_lines
-    totals = d.groupBy("product").agg(F.sum("qty").cast("decimal(18,6)").alias("qty"))
+    totals = d.groupBy("product").agg(F.sum("qty").try_cast("decimal(18,6)").alias("qty"))
     top = totals.orderBy(F.col("qty").desc(), F.col("product").asc()).limit(k)
     # At most k rows remain, so a single ordered window is cheap here.
     w = Window.orderBy(F.col("qty").desc(), F.col("product").asc())
@@ -132,7 +132,7 @@ def colour_flagged_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities of highlighted cells per fill colour and product."""
     d = corpus_for(spark, folder).demand_lines.filter(F.col("cell_colour") != F.lit("00000000"))
     return d.groupBy("cell_colour", "product").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("qty").cast("decimal(18,6)").alias("qty")
+        F.count(F.lit(1)).alias("n_lines"), F.sum("qty").try_cast("decimal(18,6)").alias("qty")
     )
 
 
@@ -142,7 +142,7 @@ def monthly_product_demand(spark: SparkSession, folder: str) -> DataFrame:
     months = c.current_versions.select("workbook_id", F.trunc(F.col("submitted_at").cast("date"), "month").alias("month"))
     d = c.demand_lines.join(months, "workbook_id")
     return d.groupBy("month", "product").agg(
-        F.sum("qty").cast("decimal(18,6)").alias("qty"), F.countDistinct("workbook_id").alias("n_forms")
+        F.sum("qty").try_cast("decimal(18,6)").alias("qty"), F.countDistinct("workbook_id").alias("n_forms")
     )
 
 
@@ -150,7 +150,7 @@ def country_product_demand(spark: SparkSession, folder: str) -> DataFrame:
     """What each country's stores ordered of each product (country is the first key)."""
     d = corpus_for(spark, folder).demand_lines
     return d.groupBy(F.col("key_1").alias("country"), "product").agg(
-        F.sum("qty").cast("decimal(18,6)").alias("qty"), F.count(F.lit(1)).alias("n_lines"),
+        F.sum("qty").try_cast("decimal(18,6)").alias("qty"), F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("workbook_id").alias("n_forms"),
     )
 
@@ -163,7 +163,7 @@ def entity_product_totals(spark: SparkSession, folder: str) -> DataFrame:
     ent = tagged(spark, folder).select("workbook_id", "entity")
     d = c.demand_lines.join(ent, "workbook_id", "left")
     return d.groupBy("entity", "product").agg(
-        F.sum("qty").cast("decimal(18,6)").alias("qty"), F.countDistinct("workbook_id").alias("n_forms")
+        F.sum("qty").try_cast("decimal(18,6)").alias("qty"), F.countDistinct("workbook_id").alias("n_forms")
     )
 
 
@@ -193,7 +193,7 @@ def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     c = corpus_for(spark, folder)
     totals = c.whole.product_totals.join(c.current_versions.select("workbook_id"), "workbook_id", "left_semi")
     per = totals.groupBy("product").agg(
-        F.countDistinct("workbook_id").alias("n_forms"), F.sum("total_qty").cast("decimal(18,6)").alias("total_qty")
+        F.countDistinct("workbook_id").alias("n_forms"), F.sum("total_qty").try_cast("decimal(18,6)").alias("total_qty")
     )
     lines = c.demand_lines.groupBy("product").agg(F.count(F.lit(1)).alias("n_lines"))
     return per.join(lines, "product", "left").select(

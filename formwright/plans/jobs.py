@@ -149,5 +149,6 @@ def write_table_books(spark: SparkSession, folder: str, out_dir: str, sheet_name
     """Write each form's lines and checks as a plain workbook ``<workbook_id>/tables.xlsx``."""
     from formwright.plans.queries import write_table_workbooks
 
-    mark = staged_mark()
-    return _save_with_manifest(spark, write_table_workbooks(spark, folder, sheet_names), out_dir, "file_path", mark)
+    books = write_table_workbooks(spark, folder, sheet_names)
+    # What was staged so far belongs to the folder's shared steps, which later queries read.
+    return _save_with_manifest(spark, books, out_dir, "file_path", staged_mark())

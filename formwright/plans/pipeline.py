@@ -207,7 +207,7 @@ class FormPipeline:
         withbody = self.products.join(self.body.select("workbook_id"), "workbook_id", "left_semi")
         return withbody.join(sums, ["workbook_id", "product_col"], "left").select(
             "workbook_id", "product_col", "product",
-            F.coalesce(F.col("_sum"), zero_qty()).cast("decimal(18,6)").alias("total_qty"),
+            F.coalesce(F.col("_sum"), zero_qty()).try_cast("decimal(18,6)").alias("total_qty"),
         )
 
     # -- lines --------------------------------------------------------------------------------

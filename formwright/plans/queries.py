@@ -222,7 +222,8 @@ def sort_results(spark: SparkSession, folder: str, order: list[tuple[str, str]]
         c = F.col(name)
         exprs.append(c.asc_nulls_first() if direction.lower().startswith("asc") else c.desc_nulls_last())
     exprs += [F.col("workbook_id").asc(), F.col("line_no").asc()]
-    return global_rank(lines.select("workbook_id", "line_no", *[n for n, _ in (order or DEFAULT_SORT)]), exprs,
+    used = dict.fromkeys(["workbook_id", "line_no", *[n for n, _ in (order or DEFAULT_SORT)]])
+    return global_rank(lines.select(*used), exprs,
                        "sort_rank").select("workbook_id", "line_no", "sort_rank")
 
 
@@ -307,7 +308,7 @@ def reject_bad_forms(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
     d = corpus_for(spark, folder).decoded
-    return d.cells.filter(F.col("value").isNotNull()).select("workbook_id", "sheet_no", "row_no", "col_no", "value")
+    return d.cells.select("workbook_id", "sheet_no", "row_no", "col_no", "value")
 
 
 def scan_cell_fills(spark: SparkSession, folder: str) -> DataFrame:

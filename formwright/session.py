@@ -17,14 +17,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "formwright",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "formwright",
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings above; cluster deployments pass their own master and extras."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """A session with the settings above.  Master and shuffle partitions stay as the environment
+    (``spark-submit``, say) sets them unless they are given."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
-    if master.startswith("local"):
+    if master and master.startswith("local"):
         conf["spark.driver.memory"] = "8g"
     conf.update(extra or {})
     for key, value in conf.items():

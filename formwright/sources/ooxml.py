@@ -76,12 +76,19 @@ def number_text(v: str) -> str:
     return format(d.normalize(), "f")
 
 
+ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
 def _text_of(node) -> str:
-    """Text of a string item: its ``t`` element, or its rich-text runs joined."""
+    """Text of a string item: its ``t`` element, or its rich-text runs joined.
+
+    Characters that XML cannot hold are written as ``_x000B_`` and decoded here."""
     direct = node.find(f"{MAIN}t")
     if direct is not None:
-        return direct.text or ""
-    return "".join((t.text or "") for r in node.findall(f"{MAIN}r") for t in r.findall(f"{MAIN}t"))
+        text = direct.text or ""
+    else:
+        text = "".join((t.text or "") for r in node.findall(f"{MAIN}r") for t in r.findall(f"{MAIN}t"))
+    return ESCAPED.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
 
 
 def _read_xml(archive: zipfile.ZipFile, name: str):
