@@ -155,6 +155,17 @@ def country_product_demand(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def form_lines_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Current demand per country and month of submission, to plan where a rollout goes first."""
+    c = corpus_for(spark, folder)
+    months = c.current_versions.select("workbook_id", F.trunc(F.col("submitted_at").cast("date"), "month").alias("month"))
+    d = c.demand_lines.join(months, "workbook_id")
+    return d.groupBy(F.col("key_1").alias("country"), "month").agg(
+        F.countDistinct("workbook_id").alias("n_forms"), F.countDistinct("workbook_id", "src_row").alias("n_store_rows"),
+        F.count(F.lit(1)).alias("n_lines"), F.sum("qty").cast("decimal(38,6)").alias("qty"),
+    )
+
+
 def entity_product_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered quantity per business entity (from the file name) and product."""
     from formwright.plans.queries import tag_entity as tagged
