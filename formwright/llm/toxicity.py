@@ -3,33 +3,40 @@
 The insults are not listed here.  They are learned from the labelled rows: words and word beginnings
 that toxic documents use far more often than chance explains.  The other features are rates that
 hardly depend on the language: insults near a second person, capitals, emphatic punctuation and
-disguised spelling.  All features are one projection of built-in functions.
+disguised spelling.  One pass over the words of a text finds them all.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formwright.llm.text import let, unit_hash
-from formwright.session import reliable_checkpoint
+from formwright.llm.text import extended, unit_hash
+from formwright.session import reliable_checkpoint, ship_package
 
 #: Second-person words of English, German, French and Spanish.
-SECOND_PERSON = (
+SECOND_PERSON = frozenset((
     "you your yours yourself du dich dir dein deine euch euer "
     "tu te toi ton ta tes vous votre vos tú ti tus usted ustedes vosotros"
-).split()
+).split())
+#: Words on either side of an insult in which a second person counts.
+NEAR = 5
+WORD = re.compile(r"[^\W\d_]+")
+#: Words with digits or signs between their letters.  The guards keep long runs linear.
+DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0-9@$!*]++[^\W\d_][\w@$!*]*+")
+UNDISGUISE = str.maketrans("013457@$!", "oieastasi", "*")
 #: Lengths of the word beginnings that may enter the lexicon, so that inflected insults count.
 STEMS = (4, 5, 6)
-FEATURES = ("log_insults", "insult_density", "log_stems", "stem_density", "near_second_person",
-            "capitals", "emphasis", "disguised")
 
 
 class ToxicityModel(NamedTuple):
@@ -42,45 +49,55 @@ class ToxicityModel(NamedTuple):
     curve: IsotonicRegressionModel | None
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.lower(text), r"[^\p{L}]+")
+class _Marks(dict):
+    """What a word is, as bits: 1 insult, 2 insulting beginning, 4 second person, 8 in capitals.
 
+    Words seen before are remembered, up to a bound on their number and length."""
 
-def _features(text: Column, words: list[str], stems: list[str]) -> Column:
-    """Struct of the features of a text; empty and null texts have zeros."""
-    text = F.coalesce(text, F.lit(""))
-    undisguised = F.transform(
-        F.regexp_extract_all(text, F.lit(r"(\p{L}+[0-9@$!*]+\p{L}[\p{L}0-9@$!*]*)"), F.lit(1)),
-        lambda w: F.translate(F.lower(w), "013457@$!*", "oieastasi"))
-    by_stem: dict[int, list[str]] = {}
-    for stem in stems:
-        by_stem.setdefault(len(stem), []).append(stem)
+    def __init__(self, words: list[str], stems: list[str]):
+        self.words, self.stems = frozenset(words), frozenset(stems)
 
-    def is_insult(w: Column) -> Column:
-        return w.isin(words) if words else F.lit(False)
+    def __missing__(self, word: str) -> int:
+        small = word.lower()
+        marks = (small in self.words) + 2 * any(small[:k] in self.stems for k in STEMS)
+        marks += 4 * (small in SECOND_PERSON) + 8 * (len(word) > 1 and word.isupper())
+        if len(word) <= 40:
+            if len(self) >= 200_000:
+                self.clear()
+            self[word] = marks
+        return marks
 
-    def has_stem(w: Column) -> Column:
-        found = F.lit(False)
-        for n, some in by_stem.items():
-            found = found | F.substring(w, 1, n).isin(some)
-        return found
 
-    def near(all_words: Column) -> Column:
-        places = F.array_compact(F.transform(all_words, lambda w, i: F.when(is_insult(w) | has_stem(w), i)))
-        return F.size(F.filter(places, lambda i: F.exists(
-            F.slice(all_words, F.greatest(i - 4, F.lit(1)), F.lit(11)), lambda w: w.isin(SECOND_PERSON))))
+def describe(text: str, marks: _Marks) -> list[float]:
+    """Number and share of insults, the same of insulting beginnings, then the rates of insults near a
+    second person, capitals, emphasis and disguised words.  An empty text has zeros."""
+    disguised = [word.lower().translate(UNDISGUISE) for word in DISGUISED.findall(text)]
+    found = np.frombuffer(bytes(map(marks.__getitem__, WORD.findall(text) + disguised)), np.uint8)
+    n = max(1, len(found))
+    places = np.flatnonzero(found & 3)
+    insults, stems = np.count_nonzero(found & 1), np.count_nonzero(found & 2)
+    # Second persons among the first i words, so that a difference counts those in a window.
+    persons = np.concatenate([[0], np.cumsum(found & 4 > 0)])
+    near = persons[np.minimum(places + NEAR + 1, len(found))] > persons[np.maximum(places - NEAR, 0)]
+    return [math.log1p(insults), insults / n, math.log1p(stems), stems / n, np.count_nonzero(near) / n,
+            np.count_nonzero(found & 8) / n, (text.count("!") + text.count("?")) / max(1, len(text)), len(disguised) / n]
 
-    counts = let(F.concat(_words(text), undisguised), lambda w: F.struct(
-        F.size(w).alias("n"), F.size(F.filter(w, is_insult)).alias("insults"),
-        F.size(F.filter(w, has_stem)).alias("stems"), near(w).alias("near")))
-    size = F.greatest(F.length(text), F.lit(1))
-    return let(counts, lambda c: F.struct(
-        F.log1p(c["insults"]).alias("log_insults"), (c["insults"] / c["n"]).alias("insult_density"),
-        F.log1p(c["stems"]).alias("log_stems"), (c["stems"] / c["n"]).alias("stem_density"),
-        (c["near"] / c["n"]).alias("near_second_person"),
-        (F.regexp_count(text, F.lit(r"\p{Lu}{2}")) / size).alias("capitals"),
-        (F.regexp_count(text, F.lit(r"[!?]")) / size).alias("emphasis"),
-        (F.size(undisguised) / c["n"]).alias("disguised")))
+
+def _with_features(rows: DataFrame, text_col: str, words: list[str], stems: list[str]) -> DataFrame:
+    """``row``, a struct of all columns, and ``features``, the vector of its text."""
+    ship_package(rows.sparkSession)
+    packed = rows.select(F.struct("*").alias("row"))
+    place = rows.columns.index(text_col)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = _Marks(words, stems)
+        for batch in batches:
+            texts = batch.column(0).flatten()[place].cast(pa.string())
+            found = [describe(text.as_py() or "", marks) for text in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], names=["row", "found"])
+
+    schema = extended(packed, "found array<double>")
+    return packed.mapInArrow(read, schema).select("row", array_to_vector("found").alias("features"))
 
 
 def _lexicon(rows: DataFrame, most_terms: int) -> tuple[list[str], list[str], float, int]:
@@ -92,7 +109,7 @@ def _lexicon(rows: DataFrame, most_terms: int) -> tuple[list[str], list[str], fl
     rate = toxic / n if n else 0.0
     if not 0 < rate < 1:
         return [], [], rate, n
-    words = F.filter(F.array_distinct(_words(F.col("text"))), lambda w: F.length(w) >= 4)
+    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= 4)
     terms = F.concat(
         F.transform(words, lambda w: F.concat(F.lit("="), w)),
         *[F.array_distinct(F.transform(words, lambda w, k=k: F.substring(w, 1, k))) for k in STEMS])
@@ -121,17 +138,15 @@ def fit_toxicity(rows: DataFrame, most_rows: int = 10_000, most_terms: int = 300
     words, stems, rate, _ = _lexicon(drawn, most_terms)
     if not 0 < rate < 1:
         return ToxicityModel(words, stems, rate, None, None)
-    table = reliable_checkpoint(
-        drawn.select("label", (unit_hash(F.col("doc_id"), seed=seed + 1) < 0.2).alias("calibrates"),
-                     _features(F.col("text"), words, stems).alias("f")).select("label", "calibrates", "f.*").coalesce(2))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table)
+    vectors = reliable_checkpoint(_with_features(drawn, "text", words, stems).select(
+        "row.label", (unit_hash(F.col("row.doc_id"), seed=seed + 1) < 0.2).alias("calibrates"), "features").coalesce(2))
     training = vectors.where(~F.col("calibrates"))
     if training.select("label").distinct().count() < 2:
         return ToxicityModel(words, stems, rate, None, None)
     trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, checkpointInterval=-1, seed=seed).fit(training)
     held = trees.transform(vectors.where("calibrates")).select("label", _probability().alias("raw"))
     # One row of either kind at the ends keeps the curve defined and inside 0 to 1.
-    ends = table.sparkSession.createDataFrame([(0.0, 0.0), (1.0, 1.0)], "label double, raw double")
+    ends = vectors.sparkSession.createDataFrame([(0.0, 0.0), (1.0, 1.0)], "label double, raw double")
     curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(held.union(ends))
     return ToxicityModel(words, stems, rate, trees, curve)
 
@@ -147,9 +162,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     named ``toxicity`` is replaced."""
     if model.trees is None:
         return docs.withColumn("toxicity", F.lit(float(model.base_rate)))
-    kept = docs.drop("toxicity").select(F.struct("*").alias("row"))
-    features = kept.select("row", _features(F.col(f"row.{text_col}").cast("string"), model.words, model.stems).alias("f"))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features.select("row", "f.*"))
+    vectors = _with_features(docs.drop("toxicity"), text_col, model.words, model.stems)
     scored = model.curve.transform(
         model.trees.transform(vectors).select("row", _probability().alias("raw")))
     return scored.select("row.*", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("toxicity"))
