@@ -84,13 +84,17 @@ def merge_current_lines(spark: SparkSession, incoming: DataFrame, table_path: st
     key = F.coalesce(F.col("form_key"), F.concat(F.lit("workbook:"), F.col("workbook_id")))
     new = incoming.withColumn("current_key", key)
     try:
-        existing = spark.read.parquet(table_path)
+        # The schema keeps keys text: a partition named 0012 would be read as the number 12.
+        existing = spark.read.schema(new.schema).parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        candidates = new
+    else:
         touched = existing.join(new.select("current_key").distinct(), "current_key", "left_semi")
         # A workbook that arrives again replaces its own earlier lines.
         kept = touched.join(new.select("workbook_id").distinct(), "workbook_id", "left_anti")
         candidates = kept.unionByName(new.select(*touched.columns))
-    except AnalysisException:
-        candidates = new
     winners = candidates.groupBy("current_key").agg(F.max(F.struct("version", "workbook_id")).alias("w")).select(
         F.col("w.workbook_id").alias("workbook_id")
     )

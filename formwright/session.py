@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,24 +64,32 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/formwright-stage/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    _STAGED.append(path)
+    _staged_paths().append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-_STAGED: list[str] = []
+_STAGED = threading.local()
+
+
+def _staged_paths() -> list[str]:
+    """Tables that the current thread staged, so that jobs and streams side by side keep their own."""
+    if not hasattr(_STAGED, "paths"):
+        _STAGED.paths = []
+    return _STAGED.paths
 
 
 def staged_mark() -> int:
     """A marker for ``release_staged``: tables staged after it belong to the caller."""
-    return len(_STAGED)
+    return len(_staged_paths())
 
 
 def release_staged(since: int) -> None:
-    """Delete the staged tables this process wrote after ``since`` (once their readers are done)."""
+    """Delete the staged tables this thread wrote after ``since`` (once their readers are done)."""
     from pyarrow import fs
 
-    while len(_STAGED) > since:
-        path = _STAGED.pop()
+    staged = _staged_paths()
+    while len(staged) > since:
+        path = staged.pop()
         if "://" in path:
             filesystem, local = fs.FileSystem.from_uri(path)
         else:

@@ -114,3 +114,19 @@ def test_merge_current_lines_order_independent(spark):
     assert a == b
     assert {r[0] for r in a} == {"f/v2", "g/v1"}
     assert t0.year == 2026
+
+
+def test_merge_keeps_keys_that_look_like_numbers(spark):
+    base = _worked(spark).order_lines
+    table = tempfile.mkdtemp(prefix="formwright-current-") + "/t"
+    for n in (1, 3, 2):
+        merge_current_lines(spark, base.withColumn("workbook_id", F.lit(f"f/v{n}")).withColumn(
+            "form_key", F.lit("0012")).withColumn("version", F.lit(n)), table)
+    assert {r.workbook_id for r in spark.read.parquet(table).select("workbook_id").collect()} == {"f/v3"}
+
+
+def test_paths_below_an_upload_folder_given_as_uri(spark):
+    for folder, listed in (("/up/a", "file:/up/a/x/b.xlsx"), ("file:///up/a/", "file:/up/a/x/b.xlsx"),
+                           ("hdfs:///up/a", "hdfs://host:8020/up/a/x/b.xlsx"), ("s3a://up/a", "s3a://up/a/x/b.xlsx")):
+        files = spark.createDataFrame([(listed,)], "path string")
+        assert uploads.relative_paths(files, folder).first().path == "x/b.xlsx"
