@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import threading
 import uuid
 
@@ -43,17 +45,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     The setting is read from the session; a context that has no checkpoint folder yet is pointed
-    at it.  Raises when the cluster names none, since a machine-local folder would not survive
-    the loss of an executor."""
+    at it.  Where none is named, a local session gets a temporary folder; a cluster raises, since
+    its machines would not see each other's folders."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if current is None:
+        if not configured and re.match(r"local(\[|$)", sc.master):
+            configured = tempfile.mkdtemp(prefix="formwright-checkpoints-")
         if not configured:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
-    return configured or current
+    return spark.conf.get("spark.checkpoint.dir", None) or current
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
