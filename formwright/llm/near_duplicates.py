@@ -4,8 +4,8 @@
    Documents with equal sets form a class; from here on a class counts once.
 2. Classes that share a band key are candidates.  No pairs are written: each class is linked to
    the smallest one under its key, and the connected parts of that graph hold all candidate pairs.
-3. Inside a part, classes are dealt to blocks and every two blocks meet in one group.  There,
-   MinHash values are compared a few at a time, and a pair is dropped once the posterior probability
+3. Inside a part, classes are dealt to blocks.  Two blocks meet in one group, with those of their
+   classes that share a band key with the other block.  There, MinHash values are compared a few at a time, and a pair is dropped once the posterior probability
    that it reaches the threshold is below a tolerance.  The pairs left are verified on the sets.
 4. A group returns one row per class: how many documents it links to, and a neighbour that
    connects it.  So a block of n classes returns n rows, not n * n.
@@ -30,8 +30,10 @@ from formwright.session import reliable_checkpoint, ship_package
 BAND, BANDS = 5, 32
 #: MinHash values compared before the next decision, and in total.
 STEP, MOST_HASHES = 16, 128
-#: Classes of a large part that a block holds.
-BLOCK = 64
+#: Classes of a block.  A part has up to ``FEW`` blocks of this size; past that, its blocks grow.
+BLOCK, FEW = 64, 64
+#: Most classes and most shingles that a block holds on average, so that two blocks fit in a task.
+MOST_CLASSES, MOST_SHINGLES = 1024, 1 << 21
 
 
 def least_matches(threshold: float, tolerance: float) -> list[int]:
@@ -82,17 +84,18 @@ def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, t
 
 
 def _shingle_sets(docs: DataFrame, width: int, with_sets: bool) -> DataFrame:
-    """``id, class`` and either the band keys or the whole shingle set of each document."""
+    """``id, class``, the number of shingles, and either the band keys or the whole set of each document."""
     last = "shingles binary" if with_sets else "bands array<bigint>"
     weights = mix(np.arange(1, BAND + 1, dtype=np.uint64)) | np.uint64(1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = PrefixHash()
         for batch in batches:
-            classes, values = [], []
+            classes, sizes, values = [], [], []
             for text in batch.column(1):
                 found = shingles(hashed.words(np.frombuffer(text.as_buffer() or b"", np.uint8)), width)
                 classes.append(int((mix(found).sum() ^ np.uint64(len(found))).astype(np.int64)) if len(found) else None)
+                sizes.append(len(found))
                 if with_sets:
                     values.append(found.tobytes())
                 elif len(found):
@@ -101,11 +104,40 @@ def _shingle_sets(docs: DataFrame, width: int, with_sets: bool) -> DataFrame:
                 else:
                     values.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(classes, pa.int64()), pa.array(values, pa.binary() if with_sets else pa.list_(pa.int64()))],
-                names=["id", "class", last.split()[0]])
+                [batch.column(0), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(values, pa.binary() if with_sets else pa.list_(pa.int64()))],
+                names=["id", "class", "size", last.split()[0]])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(read, f"id {kind}, class bigint, {last}")
+    return docs.select("id", "text").mapInArrow(read, f"id {kind}, class bigint, size bigint, {last}")
+
+
+def deal_blocks(classes: DataFrame, parts: DataFrame) -> DataFrame:
+    """``part, class, class_id, copies, block, others``: each candidate class with its block, and the
+    blocks of its part that hold a class with one of its band keys (its own block among them)."""
+    dealt = parts.join(classes, F.col("node") == F.col("class"))
+    sizes = dealt.groupBy("component").agg(F.ceil(F.greatest(
+        F.least(F.count("*") / BLOCK, F.lit(FEW)), F.count("*") / MOST_CLASSES, F.sum("size") / MOST_SHINGLES)).cast("int").alias("blocks"))
+    members = reliable_checkpoint(dealt.join(sizes, "component").select(
+        F.col("component").alias("part"), "class", "class_id", "copies", "bands", "blocks",
+        F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block")))
+    keys = members.where("blocks > 1").select("class", "block", F.explode("bands").alias("band"))
+    # The lists are bounded by the number of blocks, not by the classes that share a key.
+    holders = keys.groupBy("band").agg(F.collect_set("block").alias("holders"))
+    others = keys.join(holders, "band").groupBy("class").agg(
+        F.array_distinct(F.flatten(F.collect_set("holders"))).alias("others"))
+    return members.join(others, "class", "left").select(
+        "part", "class", "class_id", "copies", "block", F.coalesce("others", F.array("block")).alias("others"))
+
+
+def deal_meetings(members: DataFrame) -> DataFrame:
+    """A row for each class and block that it meets, and the ``group`` in which the two blocks do.
+
+    There is a group for every ``BLOCK`` rows, so a group holds few pairs of blocks whatever the size of a part."""
+    groups = max(1, (members.agg(F.sum(F.size("others"))).first()[0] or 0) // BLOCK)
+    met = members.withColumn("other", F.explode("others")).select(
+        "part", "class", "copies", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    return met.withColumn("group", F.pmod(F.xxhash64("part", "first", "second"), F.lit(groups)))
 
 
 def _compare_blocks(rows: pd.DataFrame, threshold: float, limits: list[int]) -> pd.DataFrame:
@@ -155,28 +187,18 @@ def join_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     banded = reliable_checkpoint(_shingle_sets(texts, width, with_sets=False))
     classes = reliable_checkpoint(banded.where("class is not null").groupBy("class").agg(
-        F.min("id").alias("class_id"), F.count("*").alias("copies"), F.min_by("bands", "id").alias("bands")))
+        F.min("id").alias("class_id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.min_by("bands", "id").alias("bands")))
 
     keys = classes.select("class", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("class").alias("least"), F.count("*").alias("n")).where("n > 1")
     parts = reliable_checkpoint(connected_components(
         keys.join(shared, "band").select(F.col("class").alias("a"), F.col("least").alias("b"))))
-    sizes = parts.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = parts.join(sizes, "component").join(
-        classes.select("class", "class_id", "copies"), F.col("node") == F.col("class")).select(
-        "class", "class_id", "copies", F.col("component").alias("part"), "blocks",
-        F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block"))
-    members = reliable_checkpoint(members)
+    members = reliable_checkpoint(deal_blocks(classes, parts))
 
     wanted = texts.join(members.select(F.col("class_id").alias("id")), "id", "left_semi")
     sets = _shingle_sets(wanted, width, with_sets=True).select("class", "shingles")
-    meetings = members.join(sets, "class").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meetings = meetings.select("part", "class", "copies", "block", "shingles", F.least("block", "other").alias("first"),
-                               F.greatest("block", "other").alias("second"))
-    groups = max(1, parts.count() // BLOCK)
     limits = least_matches(threshold, tolerance)
-    found = reliable_checkpoint(meetings.groupBy(
-        F.pmod(F.xxhash64("part", "first", "second"), F.lit(groups)).alias("group")).applyInPandas(
+    found = reliable_checkpoint(deal_meetings(members).join(sets, "class").groupBy("group").applyInPandas(
         lambda rows: _compare_blocks(rows, threshold, limits), "class long, links long, neighbour long"))
 
     links = found.groupBy("class").agg(F.sum("links").alias("links"))

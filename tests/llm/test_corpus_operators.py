@@ -8,7 +8,7 @@ import pytest
 
 from formwright.llm import repeats
 from formwright.llm.mixing import mix_sources, repeat_documents
-from formwright.llm.near_duplicates import join_near_duplicates
+from formwright.llm.near_duplicates import deal_blocks, deal_meetings, join_near_duplicates
 from formwright.llm.packing import cut_lengths, pack_documents, place_runs
 from formwright.llm.topk import search_top_k
 
@@ -45,6 +45,27 @@ def test_near_duplicates_lose_no_link(spark):
     assert join_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_a_long_chain_of_candidates_is_compared_in_small_groups(spark):
+    n = 3000
+    classes = spark.createDataFrame([(i, i, 1, 100, [i, i + 1]) for i in range(n)],
+                                    "class long, class_id long, copies long, size long, bands array<long>")
+    parts = spark.createDataFrame([(i, 0) for i in range(n)], "node long, component long")
+    rows = deal_meetings(deal_blocks(classes, parts)).collect()
+    groups, places = {}, {}
+    for row in rows:
+        groups.setdefault(row.group, []).append(row)
+        places.setdefault(row["class"], set()).add((row.first, row.second))
+    assert len(rows) <= 3 * n and max(map(len, groups.values())) < n / 5
+    assert all(places[i] & places[i + 1] for i in range(n - 1))
+
+
+def test_near_duplicates_of_a_large_part_lose_no_link(spark):
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(words[:i] + [f"edit{i}"] + words[i + 1:])) for i in range(200)]
+    found = join_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.n_links, r.group_id) for r in found} == {(199, 0)}
+
+
 @pytest.mark.parametrize("together", [128, 2])
 def test_repeated_passages_go_to_the_byte(spark, monkeypatch, together):
     monkeypatch.setattr(repeats, "TOGETHER", together)
