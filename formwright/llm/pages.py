@@ -21,14 +21,14 @@ from formwright.llm.text import extended
 from formwright.session import ship_package
 
 #: Elements whose content is never text of the page.
-RAW = "script|style|noscript|template|svg|head|title|iframe|object|select|textarea|button|math|canvas"
+RAW = "script|style|noscript|template|svg|title|iframe|object|select|textarea|button|math|canvas"
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]{0,9999}\"|'[^']{0,9999}')*+)>|</?[a-z][^>]*>?|<[!?][^>]*>?",
     re.IGNORECASE | re.DOTALL)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr p li dt dd tr td th".split())
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr p li dt dd tr td th".split())
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog address".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer "
