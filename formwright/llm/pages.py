@@ -24,7 +24,7 @@ from formwright.session import ship_package
 RAW = "script|style|noscript|template|svg|title|iframe|object|select|textarea|button|math|canvas"
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]{0,9999}\"|'[^']{0,9999}')*+)>|</?[a-z][^>]*>?|<[!?][^>]*>?",
+    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>|</?[a-z][^>]*>?|<[!?][^>]*>?",
     re.IGNORECASE | re.DOTALL)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
