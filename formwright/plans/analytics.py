@@ -301,9 +301,9 @@ def submitter_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unordered_product_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Product columns of accepted scanned forms that no store row ordered (no positive line),
+    """Product columns of accepted forms, scanned or uploaded, that no store row ordered (no positive line),
     with the column's total, to prune unused products from forms and the catalogue."""
-    p = corpus_for(spark, folder).scanned
+    p = corpus_for(spark, folder).whole
     ordered = p.detail_lines.select("workbook_id", "product_col").distinct()
     cols = p.product_totals.join(p.accepted, "workbook_id", "left_semi")
     return cols.join(ordered, ["workbook_id", "product_col"], "left_anti").select(

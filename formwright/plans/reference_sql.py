@@ -381,6 +381,7 @@ SELECT product_name, count(*) AS n_rows, list_sort(list_distinct(list(batch) FIL
   AS batches
 FROM n WHERE product_name IS NOT NULL GROUP BY product_name HAVING count(*) >= 2"""
 
+# Scanned forms only: SQL cannot decode the uploads that the query reads as well.
 UNORDERED_COLUMNS_SQL = "WITH " + PIPELINE_CTES + """
 SELECT t.workbook_id, t.product_col, t.product, t.total_qty FROM totals t
 WHERE t.workbook_id IN (SELECT workbook_id FROM accepted) AND NOT EXISTS (
@@ -474,7 +475,6 @@ REFERENCE_SQL = {
     "null_tokens": PREPARED_CELLS_SQL,
     "normalize_colours": CELL_COLOURS_SQL,
     "ambiguous_lookup_keys": AMBIGUOUS_LOOKUP_SQL,
-    "unordered_product_columns": UNORDERED_COLUMNS_SQL,
     "sort_results": SORT_RANK_SQL,
     "resolve_profiles": SETTINGS_SQL,
     "tag_entity": ENTITY_SQL,

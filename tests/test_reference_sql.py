@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from formwright.plans import analytics, queries
-from formwright.plans.reference_sql import REFERENCE_SQL
+from formwright.plans.reference_sql import REFERENCE_SQL, UNORDERED_COLUMNS_SQL
 
 TABLES = ["form_cells", "form_sheets", "form_merges", "form_registry", "layout_profiles", "batch_lookup", "form_files"]
 
@@ -56,3 +56,10 @@ def test_query_matches_reference_sql(spark, folder, duck, name):
     got = _rows(df.select(*cols).collect())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_unordered_columns_of_scanned_forms_match_reference_sql(spark, folder, duck):
+    scanned = spark.read.parquet(f"{folder}/form_cells.parquet").select("workbook_id").distinct()
+    expected = duck.execute(UNORDERED_COLUMNS_SQL)
+    found = analytics.unordered_product_columns(spark, folder).join(scanned, "workbook_id", "left_semi")
+    assert _rows(found.select(*[d[0] for d in expected.description]).collect()) == _rows(expected.fetchall())
