@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formwright.llm.collocations import mine_collocations
 from formwright.llm.mixing import mix_sources
 from formwright.llm.near_duplicates import join_near_duplicates
 from formwright.llm.packing import pack_documents
@@ -12,10 +13,12 @@ from formwright.llm.pages import extract_main_text
 from formwright.llm.pii import BASE_KINDS, detect_pii
 from formwright.llm.quality import judge_quality
 from formwright.llm.repeats import remove_repeats
+from formwright.llm.sentencepieces import decode_pieces, encode_pieces
 from formwright.llm.text import read_table
 from formwright.llm.token_counts import count_tokens
 from formwright.llm.topk import search_top_k
 from formwright.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from formwright.llm.vector_codes import encode_vectors, fit_codebooks
 
 
 def held_out(doc_id: Column) -> Column:
@@ -88,3 +91,34 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, and the target of its source."""
     return mix_sources(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    rows = decode_pieces(encode_pieces(docs).select("doc_id", "piece_ids", "piece_ids_agree"))
+    ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
+    return rows.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language that exceed chance most, among those that occur 100 times or more."""
+    return mine_collocations(read_table(spark, folder, "documents").select("text", "lang"))
+
+
+def code_columns(vectors: DataFrame, **options) -> DataFrame:
+    """Codes of vectors in hex digits, their errors by vector and by label, and the codebooks' digest."""
+    vectors = vectors.select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors, **options)
+    coded = encode_vectors(vectors, books).drop("embedding")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return coded.alias("v").join(by_label.alias("l"), F.col("v.label").eqNullSafe(F.col("l.label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all vectors."""
+    return code_columns(read_table(spark, folder, "embeddings"))
