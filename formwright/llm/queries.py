@@ -96,7 +96,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    rows = decode_pieces(encode_pieces(docs).select("doc_id", "piece_ids", "piece_ids_agree"))
+    rows = decode_pieces(encode_pieces(docs).select("doc_id", "piece_ids"))
     ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
     return rows.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,8 +2,9 @@
 
 Every text is cut into symbols.  All pairs of neighbours that form a piece of the vocabulary stand
 on an agenda in order of their score; the best pair becomes one symbol, its new neighbours join
-the agenda, and so on until it is empty.  The sentencepiece library encodes the same Arrow batch
-for comparison, and decodes.
+the agenda, and so on until it is empty.  No piece crosses the start of a word, so each word is cut
+once and its ids are kept.  The sentencepiece library encodes all new words of an Arrow batch for
+comparison, and decodes.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ SHORT = 40
 
 
 class Agenda(dict):
-    """Piece ids of stretches of text (spaces and the word after them), kept for the next time.
+    """Piece ids of stretches of text (a word with all spaces before it but one), kept for the next time.
 
     Ids are held as the bytes of 32-bit numbers.  The memory for them is bounded: when ``most`` are known, all are forgotten."""
 
@@ -46,23 +47,48 @@ class Agenda(dict):
         self._never = len(places)
         self._ranks = {piece: places[score] for piece, score in scores.items()}
         self._parts: dict[str, bytes] = {}
+        self._new: dict[str, bytes] = {}
+        self._corrected: dict[str, bytes] = {}
+        self._library = processor
         # Two characters that stand side by side in no piece never end up in one symbol.
         self._pairs = {piece[i:i + 2] for piece in pieces for i in range(len(piece) - 1)}
         self._bytes = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._unknown = processor.unk_id()
         self._has_bytes = self._unknown not in self._bytes
         crosses = any(pair[0] != SPACE == pair[1] for pair in self._pairs)
-        self._stretches = re.compile(r"(?s).+" if crosses else r" +[^ ]*")
+        self._stretches = None if crosses else re.compile(" ( *[^ ]*)")
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; an empty one has none."""
         if not text:
             return b""
-        stretches = self._stretches.findall(" " + text.replace(SPACE, " "))
-        return b"".join(map(self.__getitem__, stretches))
+        text = text.replace(SPACE, " ")
+        if not self._stretches:
+            return self[text]
+        spread = text[0] == " " or "  " in text
+        return b"".join(map(self.__getitem__, self._stretches.findall(" " + text) if spread else text.split(" ")))
+
+    def encode_checked(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, after the library has encoded every stretch that is new in them.
+
+        Where it cuts a stretch in another way (a vocabulary with a normalization of its own, say),
+        its ids count from now on."""
+        found = [self.encode(text) for text in texts]
+        new, self._new = self._new, {}
+        expected = self._library.encode(list(new), num_threads=1)
+        wrong = {stretch: ids for (stretch, own), ids in zip(new.items(), (array("i", ids).tobytes() for ids in expected))
+                 if own != ids and stretch}
+        if wrong:
+            self._corrected |= wrong
+            self.update(wrong)
+            found = [self.encode(text) for text in texts]
+            self._new.clear()
+        return found
 
     def __missing__(self, stretch: str) -> bytes:
-        text, ids, start, pairs = stretch.replace(" ", SPACE), b"", 0, self._pairs
+        if stretch in self._corrected:
+            return self._corrected[stretch]
+        text, ids, start, pairs = SPACE + stretch.replace(" ", SPACE), b"", 0, self._pairs
         for end in [i for i in range(1, len(text)) if text[i - 1:i + 1] not in pairs] + [len(text)]:
             part = text[start:end]
             found = self._parts.get(part)
@@ -77,6 +103,7 @@ class Agenda(dict):
             self._parts.clear()
         if len(stretch) <= MOST_KEPT:
             self[stretch] = ids
+        self._new[stretch] = ids
         return ids
 
     def _merge(self, text: str) -> bytes:
@@ -165,33 +192,26 @@ def _slices(batch: pa.RecordBatch, sizes: list[int]) -> Iterator[pa.RecordBatch]
             start, total = row + 1, 0
 
 
-def encode_pieces(docs: DataFrame, model_path: str | None = None, text_col: str = "text", ids_col: str = "piece_ids",
-                  agrees_col: str = "piece_ids_agree") -> DataFrame:
-    """Add the piece ids of each row's text, without begin and end ids; all other columns stay.
+def encode_pieces(docs: DataFrame, model_path: str | None = None, text_col: str = "text",
+                  ids_col: str = "piece_ids") -> DataFrame:
+    """Add the piece ids of each row's text, without begin and end ids; all other columns stay, one
+    of the same name is replaced.
 
-    ``agrees_col`` says whether the sentencepiece library finds the same ids.  Where it does not
-    (a vocabulary with its own normalization, say), its ids are the result.  Columns that bear the
-    new names are replaced.  A null or empty text has an empty list; equal rows are encoded alike.
+    A null or empty text has an empty list; equal rows are encoded alike.
     ``model_path`` defaults to the merge-type model in the folder that TOKENIZER_DIR names."""
     model = _model(docs, model_path)
-    rows = docs.drop(ids_col, agrees_col)
+    rows = docs.drop(ids_col)
     place = rows.columns.index(text_col)
-    schema = extended(rows, f"`{ids_col}` array<int>, `{agrees_col}` boolean")
+    schema = extended(rows, f"`{ids_col}` array<int>")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor, agenda = _codec(model.value)
+        _, agenda = _codec(model.value)
         for batch in batches:
             for part in _slices(batch, [len(text.as_py() or "") for text in batch.column(place)]):
-                texts = [text or "" for text in part.column(place).to_pylist()]
-                found, agree = [agenda.encode(text) for text in texts], []
-                for row, expected in enumerate(processor.encode(texts, num_threads=1)):
-                    expected = array("i", expected).tobytes()
-                    agree.append(found[row] == expected)
-                    found[row] = expected
+                found = agenda.encode_checked([text or "" for text in part.column(place).to_pylist()])
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids, pa.array(agree, pa.bool_())],
-                                                 names=[f.name for f in schema])
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[f.name for f in schema])
 
     return rows.mapInArrow(encode, schema)
 

@@ -29,11 +29,29 @@ def test_agenda_equals_library(processor):
         assert list(memoryview(agenda.encode(text)).cast("i")) == processor.encode(text)
 
 
+def test_library_corrects_what_it_cuts_otherwise(processor):
+    class Other:
+        """The same vocabulary, but a library that reads some words in another way."""
+
+        def __getattr__(self, name):
+            return getattr(processor, name)
+
+        def encode(self, texts, num_threads=1):
+            return [[5] if "river" in text else processor.encode(text) for text in texts]
+
+    agenda = Agenda(Other())
+    numbers = lambda ids: list(memoryview(ids).cast("i"))
+    for _ in range(2):
+        found = agenda.encode_checked(["the river", "the town", "a river" + "r" * 100])
+        assert [numbers(ids) for ids in found] == [processor.encode("the") + [5], processor.encode("the town"),
+                                                   processor.encode("a") + [5]]
+
+
 def test_round_trip_in_spark(spark, processor):
     texts = odd_texts()[:400] + [None, "", " a ", "same", "same"]
-    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, piece_ids_agree string")
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, piece_ids string")
     rows = decode_pieces(encode_pieces(docs.withColumn("decoded", docs.doc_id))).collect()
-    assert len(rows) == len(texts) and all(row["piece_ids_agree"] for row in rows)
+    assert len(rows) == len(texts)
     for row in rows:
         assert row["piece_ids"] == processor.encode(row["text"] or "")
         assert row["decoded"] == processor.decode(row["piece_ids"]) == (row["text"] or "").replace("▁", " ")
