@@ -1,6 +1,7 @@
 """Phrases that occur more often than their parts would by chance.
 
-Every word of a text starts a suffix, of which the first ``longest`` words matter.  Pointers to the
+Words are counted first, since a phrase is never more frequent than its words.  Then every frequent
+word starts a suffix that ends before the next rare word or after ``longest`` words.  Pointers to the
 suffixes are routed by their leading words, so that all occurrences of a phrase meet in one group,
 and each group is sorted by a three-way quicksort, word by word: the part equal to the pivot is one
 phrase, its size is the phrase's count, and it is sorted on by the next word.  Parts that hold fewer
@@ -29,18 +30,29 @@ GROUP, MOST = 500_000, 3_000_000
 TOGETHER = 6 << 20
 #: Capital letters become small; what ends a piece becomes a comma, which no word holds.
 _READ = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz ,,,,,,,,,")
+#: Bits of the filter that tells frequent words: 8 MB, however many words there are.
+FILTER_BITS = 1 << 26
 PACKED = "lang string, lead int, route int, n long, words binary, suffixes binary, counts binary"
 PHRASES = "lang string, phrase string, size int, n long"
 
 
 class _Words(dict):
-    """Numbers of words from 1 on, in order of appearance; 0 ends a piece."""
+    """Numbers of words from 1 on, in order of appearance; 0 ends a piece, and so does a rare word.
 
-    def __init__(self):
+    Rare are the words whose bit is not set in the filter.  A few others may share the bit of a
+    frequent word; they are sorted out later."""
+
+    def __init__(self, lang: str = "", frequent: np.ndarray | None = None):
         self[b","] = 0
         self.listed = [b""]
+        self._seed, self._frequent = crc32(lang.encode() + b" "), frequent
 
     def __missing__(self, word: bytes) -> int:
+        if self._frequent is not None:
+            bit = crc32(word, self._seed) % FILTER_BITS
+            if not self._frequent[bit >> 5] >> (bit & 31) & 1:
+                self[word] = 0
+                return 0
         number = self[word] = len(self.listed)
         self.listed.append(word)
         return number
@@ -93,10 +105,11 @@ def _pack(lang: str, rows: np.ndarray, counts: np.ndarray, words: list[bytes], l
     firsts = np.flatnonzero(new)
     rows, counts, route = rows[firsts], np.add.reduceat(counts, firsts), route[firsts]
     edges = np.append(np.flatnonzero(np.append(True, route[1:] != route[:-1])), len(rows))
-    for start, end in zip(edges, edges[1:]):
+    most = 65_535 // rows.shape[1]  # so that 16 bits are enough for the numbers of their words
+    for start, end in ((at, min(at + most, b)) for a, b in zip(edges, edges[1:]) for at in range(a, b, most)):
         used, own = np.unique(np.append(np.uint32(0), rows[start:end]), return_inverse=True)
         yield (lang, lead, int(route[start]), int(counts[start:end].sum()), b" ".join([words[i] for i in used[1:]]),
-               own[1:].astype(np.uint32).tobytes(), counts[start:end].tobytes())
+               own[1:].astype(np.uint16).tobytes(), counts[start:end].tobytes())
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -113,7 +126,7 @@ def _unpack(table, numbers: _Words) -> tuple[np.ndarray, np.ndarray]:
     for words, suffixes, n in zip(*(table.column(name).to_pylist() for name in ("words", "suffixes", "counts"))):
         own = np.array([0, *(numbers[word] for word in words.split(b" "))], np.uint32)
         counts.append(np.frombuffer(n, np.int64))
-        rows.append(own[np.frombuffer(suffixes, np.uint32)].reshape(len(counts[-1]), -1))
+        rows.append(own[np.frombuffer(suffixes, np.uint16)].reshape(len(counts[-1]), -1))
     return np.concatenate(rows), np.concatenate(counts)
 
 
@@ -149,6 +162,36 @@ def _sort_group(least: int):
     return sort
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each batch holds each word, by language."""
+    for batch in batches:
+        for lang, texts in _by_lang(batch):
+            words, counts = _Words(), np.zeros(1, np.int64)
+            for numbers in _word_numbers(texts, words):
+                counts = np.pad(counts, (0, len(words.listed) - len(counts))) + np.bincount(numbers, minlength=len(words.listed))
+            n = len(counts) - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * n, pa.string()), pa.array(words.listed[1:n + 1], pa.binary()).cast(pa.string()),
+                 pa.array(np.ones(n), pa.int32()), pa.array(counts[1:])], names=["lang", "phrase", "size", "n"])
+
+
+def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
+    found: dict[str, list[str]] = {}
+    for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        found.setdefault(lang, []).append(text)
+    yield from found.items()
+
+
+def _word_filter(words: DataFrame) -> np.ndarray:
+    """A bit for every frequent word; the table that reaches the driver has ``FILTER_BITS`` bits at most."""
+    bit = F.crc32(F.concat_ws(" ", "lang", "phrase").cast("binary")) % FILTER_BITS
+    found = words.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("place")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[found.column("place").to_numpy()] = found.column("bits").to_numpy().astype(np.uint32)
+    return bits
+
+
 def _leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that are as long as the lead, for each packed row by itself."""
     for batch in batches:
@@ -169,27 +212,28 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col:
                   group: int = GROUP, most: int = MOST) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words with ``least`` occurrences or more, and all words by language.
 
-    Returns ``lang, phrase, size, n`` and ``lang, n``.  The number of routes follows the amount of
-    text.  A route that still holds more than ``most`` suffixes (a very frequent pair of words) is
+    Returns ``lang, phrase, size, n`` and ``lang, n``.  The number of routes follows the number of
+    words.  A route that still holds more than ``most`` suffixes (a very frequent pair of words) is
     divided by one more leading word, and its phrases that are no longer than the lead are summed."""
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("string").alias("text")).where("text is not null")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    routes = 1 + size // (6 * group)
+    every = reliable_checkpoint(texts.mapInArrow(_count_words, PHRASES).groupBy("lang", "phrase").agg(
+        F.first("size").alias("size"), F.sum("n").alias("n")))
+    totals, single = every.groupBy("lang").agg(F.sum("n").alias("n")), every.where(F.col("n") >= least)
+    if longest < 2:
+        return single, totals
+    frequent = spark.sparkContext.broadcast(_word_filter(single))
+    routes = 1 + (single.agg(F.sum("n")).first()[0] or 0) // group
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_lang: dict[str, list[str]] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                by_lang.setdefault(lang, []).append(text)
-            for lang, some in by_lang.items():
-                words = _Words()
+            for lang, some in _by_lang(batch):
+                words = _Words(lang, frequent.value)
                 for rows in _suffixes(some, words, longest):
-                    once = np.ones(len(rows), np.int64)
-                    pairs = rows[:, 1] > 0 if longest > 1 else once == 0
-                    yield _batch([*_pack(lang, rows[:, :1], once, words.listed, 1, routes),
-                                  *_pack(lang, rows[pairs], once[pairs], words.listed, 2, routes)], PACKED)
+                    rows = rows[rows[:, 1] > 0]
+                    yield _batch(list(_pack(lang, rows, np.ones(len(rows), np.int64), words.listed, 2, routes)), PACKED)
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,12 +247,10 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col:
                                         routes)), PACKED)
 
     packed = reliable_checkpoint(texts.mapInArrow(route, PACKED))
-    totals = packed.where("lead = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    key, found = ["lang", "lead", "route"], []
+    key, found = ["lang", "lead", "route"], [single]
     while True:
         sizes = packed.groupBy(*key).agg(F.sum("n").alias("held"))
-        # Words alone are counted together in each packed row, so their groups hold a few rows per batch.
-        crowded = reliable_checkpoint(sizes.where((F.col("held") > most) & (F.col("lead") > 1)).select(*key))
+        crowded = reliable_checkpoint(sizes.where(F.col("held") > most).select(*key))
         small = packed.join(crowded, key, "left_anti")
         found.append(small.groupBy(*key).applyInArrow(_sort_group(least), PHRASES))
         if crowded.isEmpty():
