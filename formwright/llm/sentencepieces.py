@@ -229,7 +229,9 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None, ids_col: str =
         processor, _ = _codec(model.value)
         for batch in batches:
             for part in _slices(batch, [len(ids) if ids.is_valid else 0 for ids in batch.column(place)]):
-                texts = [processor.decode(ids) if ids else "" for ids in part.column(place).to_pylist()]
+                lists = part.column(place).fill_null([])
+                numbers, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *map(len, lists)])
+                texts = [processor.decode(numbers[a:b].tolist()) if a < b else "" for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=[f.name for f in schema])
 

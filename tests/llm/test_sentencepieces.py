@@ -60,3 +60,8 @@ def test_round_trip_in_spark(spark, processor):
 def test_empty_table(spark, processor):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert decode_pieces(encode_pieces(empty)).collect() == []
+
+
+def test_null_and_empty_lists_decode_to_nothing(spark, processor):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, processor.encode("a river"))], "doc_id int, piece_ids array<long>")
+    assert [r["decoded"] for r in decode_pieces(rows.coalesce(1)).collect()] == ["", "", "a river"]
