@@ -29,11 +29,14 @@ MARKUP = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed head hr img input link meta param source track wbr p li dt dd tr td th".split())
-ASIDE_TAGS = frozenset("nav footer aside form menu dialog address".split())
+ASIDE_TAGS = frozenset("nav footer aside menu dialog address".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer "
     "discussion disqus footer login masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that make a class say how a page is laid out, not what an element holds (has-sidebar, comments-open).
+STATES = frozenset("has have no with without open closed enabled disabled on off active layout".split())
+WHOLE_PAGE = frozenset("html body main article".split())
 
 
 class Block(NamedTuple):
@@ -45,12 +48,38 @@ class Block(NamedTuple):
     heading: bool
 
 
+def names_aside(tag: str, attributes: str) -> str:
+    """Whether an element's tag, class, id or role names something other than the text: ``yes``, ``no`` or ``perhaps``.
+
+    A class that only holds such a name, as in right-sidebar, may also describe a wrapper around
+    the whole page, and so may a form."""
+    verdict = "yes" if tag in ASIDE_TAGS else "perhaps" if tag == "form" else "no"
+    for _, double, single, bare in re.findall(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", attributes, re.IGNORECASE):
+        for name in (double + single + bare).lower().split():
+            words = re.findall("[a-z]+", name)
+            if not STATES.isdisjoint(words):
+                continue
+            if words and words[0] in ("comment", "comments"):
+                return "yes"
+            if tag in WHOLE_PAGE:
+                continue
+            if name in ASIDE_NAMES:
+                return "yes"
+            if not ASIDE_NAMES.isdisjoint(set(words) - {"widget"}):
+                verdict = "perhaps" if verdict == "no" else verdict
+    return verdict
+
+
 def split_blocks(page: str) -> list[Block]:
-    """The page's text blocks in order, character references decoded, white space made single."""
+    """The page's text blocks in order, character references decoded, white space made single.
+
+    An element that is perhaps an aside is none if it holds more than half of the page's words."""
     blocks: list[Block] = []
+    doubts: list[list[int]] = []  # for every block, the elements around it that are perhaps asides
+    held: list[int] = []  # words in each such element
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, bool, bool, int]] = []
     links, heading, last = 0, False, 0
 
     def close() -> None:
@@ -60,6 +89,9 @@ def split_blocks(page: str) -> list[Block]:
             in_links = len(html.unescape(" ".join(linked)).split())
             blocks.append(Block(text, words, min(1.0, in_links / words), any(tag[1] for tag in open_tags),
                                 any(tag[2] for tag in open_tags), heading))
+            doubts.append([tag[3] for tag in open_tags if tag[3] >= 0])
+            for element in doubts[-1]:
+                held[element] += words
         parts.clear()
         linked.clear()
 
@@ -87,14 +119,18 @@ def split_blocks(page: str) -> list[Block]:
             if at is not None:
                 del open_tags[at:]
         elif name not in VOID and not m[4].endswith("/"):
-            named = re.findall(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", m[4], re.IGNORECASE)
-            aside = name in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(re.findall("[a-z]+", " ".join(named).lower()))
+            aside = names_aside(name, m[4])
             inside = any(tag[2] for tag in open_tags)
-            open_tags.append((name, aside or name == "header" and not inside, name in ("article", "main")))
+            if aside == "perhaps":
+                held.append(0)
+            open_tags.append((name, aside == "yes" or name == "header" and not inside, name in ("article", "main"),
+                              len(held) - 1 if aside == "perhaps" else -1))
     if last < len(page):
         add(page[last:])
     close()
-    return blocks
+    total = sum(block.words for block in blocks)
+    return [block._replace(aside=True) if any(2 * held[element] <= total for element in around) else block
+            for block, around in zip(blocks, doubts)]
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
@@ -126,6 +162,14 @@ LABELLED_PAGES = (
     f"<article><p>+{_LONG}<div class=share>Tell a friend</div><p>+Why?<p>+{_LONG * 2}<div class=newsletter>{_LONG * 2}</div><p>+"
     f"A last word on the matter.<p>+{_LONG}<p>+Good.</article><div class=comments><p>{_LONG * 3}<p>Yes!<p>{_LONG}<p>No!</div>",
     f"<div>{'<a>Read more news</a> ' * 9}</div><div><p>+{_LONG}<p>+{_LONG * 2}</div><div>{'<a>Tag</a> ' * 15}</div>",
+    # Nothing is marked on these pages: short blocks belong to the text if their neighbours are long.
+    f"<div>Log in</div><div>Help</div><div><h1>+Rivers</h1><p>+{_LONG * 2}<p>+It rained.<p>+{_LONG}<p>+No.<p>+{_LONG * 3}</div><div>Top</div><div>Terms</div>",
+    f"<div>Menu</div><div>A town paper since 1871</div><div>Search</div><h2>+Towns</h2><p>+{_LONG}<p>+So it was.<p>+{_LONG * 2}<p>+Why?<p>+{_LONG}<div>"
+    "Print</div><div>Send</div><div>All rights reserved</div>",
+    f"<nav>Go</nav><article><h1>+Boats</h1><p>+So.<p>+Yes.<p>+{_LONG}<p>+It was.<p>+Good.<p>+Two of them.<p>+Rain.</article><footer>Terms of use"
+    f"</footer><nav>Top</nav><article><p>+No.<p>+Never.<p>+{_LONG * 2}<p>+Now.<p>+Then.</article><footer>{_LONG}</footer>",
+    f"<h1>+Floods</h1><p>+{_LONG}</p><h2>+After the flood</h2><p>+{_LONG * 2}</p><h3>+Now</h3><p>+{_LONG}</p><p>Back</p><p>Next</p>",
+    f"<p>Today</p><p>Weather</p><p>+{_LONG * 2}</p><p>+The end of it.</p><p>+{_LONG}</p><p>+Yes!</p><p>+{_LONG}</p><p>Share</p><p>More</p><p>Jobs</p>",
     "<article><ul><li>+<a>First source</a><li>+<a>Second source</a></ul></article><div>Sold out</div><div>Back</div>",
 )
 
