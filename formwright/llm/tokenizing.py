@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from array import array
 
 #: How byte-level BPE cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space too long for the pattern, which looks back over all of it.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 END_OF_TEXT = "<|endoftext|>"
 
 
@@ -33,6 +36,15 @@ class Encoder(dict):
         self._marks = {mark: self._ids(mark) for mark in ",."}
 
     def _ids(self, text: str) -> bytes:
+        parts, start = [], 0
+        for m in LONG_SPACE.finditer(text):
+            # The pattern leaves the last sign of white space to the word that follows.
+            end = m.end() - (m.end() < len(text) and not text.startswith(END_OF_TEXT, m.end()))
+            parts += [self._ids_between(text[start:m.start()]), array("I", self._core._encode_single_piece(text[m.start():end])).tobytes()]
+            start = end
+        return b"".join([*parts, self._ids_between(text[start:])])
+
+    def _ids_between(self, text: str) -> bytes:
         if END_OF_TEXT in text:
             ids = self._core.encode(text, allowed_special="all")
         else:

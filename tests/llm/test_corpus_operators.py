@@ -10,6 +10,7 @@ from formwright.llm import repeats
 from formwright.llm.mixing import mix_sources, repeat_documents
 from formwright.llm.near_duplicates import deal_blocks, deal_meetings, join_near_duplicates
 from formwright.llm.packing import cut_lengths, pack_documents, place_runs
+from formwright.llm.tokenizing import Encoder, load_ranks
 from formwright.llm.topk import search_top_k
 
 
@@ -146,3 +147,14 @@ def test_mix_comes_near_its_targets(spark):
         assert target <= 2 * sum(r.size for r in own) and max(r.copies for r in own) <= 2
         assert abs(sum(r.size * r.copies for r in own) - target) <= 20
     assert repeat_documents(docs, mixed).count() == sum(r.copies for r in result)
+
+
+@pytest.mark.parametrize("text", [  # made-up texts with very long white space
+    " " * 2_000_000, "\n" * 2_000_000 + "end", "a b" + " \n\t" * 40_000 + "word, and" + "\u00a0" * 20_000 + "<|endoftext|>" + " " * 30_000,
+    "x" + "\n" * 20_000 + "\x1c" + " " * 20_000 + "<|endoftext|>y"])
+def test_long_white_space_is_tokenized_like_any_other(text):
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
+    expected = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    ids = Encoder(load_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))).encode(text)
+    assert list(memoryview(ids).cast("I")) == expected
