@@ -10,6 +10,11 @@ from formwright.operators.ordering import explode_range
 
 CELL_KEY = ["workbook_id", "sheet_no", "row_no", "col_no"]
 
+# A range with an empty top-left cell fills nothing.  Above this number of positions it is not
+# expanded but compared with the cells there are, in blocks of this many rows.
+WIDE_RANGE = 1024
+WIDE_ROWS = 256
+
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
     """One row per cell position; repeated deliveries of a cell are exact copies."""
@@ -31,7 +36,10 @@ def normalize_colours(cells: DataFrame) -> DataFrame:
 
 
 def merge_coverage(merges: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every position covered by a merged range with the range that governs it.
+    """Positions covered by a merged range with the range that governs them.
+
+    These are all positions of a range whose top-left cell has a value, and those of other ranges
+    as far as they are small or hold a stored cell.
 
     Per position: ``merge_value`` is the raw value of the top-left cell of the covering range
     with the lowest ``merge_no`` (null when that cell is empty), ``anchor_row``/``anchor_col`` its
@@ -48,10 +56,23 @@ def merge_coverage(merges: DataFrame, cells: DataFrame) -> DataFrame:
         .dropDuplicates(anchor_keys)
     )
     ranges = ranges.join(anchors, anchor_keys, "left")
-    rows = explode_range(ranges, F.col("first_row"), F.col("last_row"), "row_no")
+    area = (F.col("last_row").cast("long") - F.col("first_row") + 1) * (F.col("last_col") - F.col("first_col") + 1)
+    is_wide = F.col("anchor_value").isNull() & (area > WIDE_RANGE)
+    rows = explode_range(ranges.filter(~is_wide), F.col("first_row"), F.col("last_row"), "row_no")
     positions = rows.withColumn(
         "col_no", F.explode(F.sequence(F.col("first_col"), F.col("last_col")))
     ).filter(F.col("last_col") >= F.col("first_col"))
+    columns = [*CELL_KEY, "merge_no", "anchor_value", "first_row", "first_col"]
+    positions = positions.select(*columns)
+    blocks = ranges.filter(is_wide).withColumn("_block", F.explode(
+        F.sequence(F.floor(F.col("first_row") / WIDE_ROWS), F.floor(F.col("last_row") / WIDE_ROWS))))
+    there = cells.select(*CELL_KEY).unionByName(positions.select(*CELL_KEY)).withColumn(
+        "_block", F.floor(F.col("row_no") / WIDE_ROWS))
+    covered = there.join(blocks, ["workbook_id", "sheet_no", "_block"]).filter(
+        F.col("row_no").between(F.col("first_row"), F.col("last_row"))
+        & F.col("col_no").between(F.col("first_col"), F.col("last_col"))
+    ).select(*columns)
+    positions = positions.unionByName(covered)
     return positions.groupBy(*CELL_KEY).agg(
         F.min(F.struct("merge_no", "anchor_value", "first_row", "first_col")).alias("win"),
         F.max(~((F.col("row_no") == F.col("first_row")) & (F.col("col_no") == F.col("first_col")))).alias("inner"),
@@ -65,7 +86,7 @@ def merge_coverage(merges: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def merged_grid(cells: DataFrame, merges: DataFrame) -> DataFrame:
-    """Cells after merge filling, one row per position that is stored or covered by a range.
+    """Cells after merge filling, one row per position that is stored or filled from a range.
 
     Columns: key, ``raw`` (own value, or the governing range's top-left value when the own value
     is missing), ``from_merge``, ``anchor_row``/``anchor_col`` of the filling range, and
@@ -79,7 +100,7 @@ def merged_grid(cells: DataFrame, merges: DataFrame) -> DataFrame:
     covered = merge_coverage(merges, stored)
     with_merge = stored.join(covered, CELL_KEY, "left").withColumn("stored", F.lit(True))
     present = stored.select(*CELL_KEY).join(covered.select(*CELL_KEY), CELL_KEY, "left_semi")
-    missing = covered.join(present, CELL_KEY, "left_anti").select(
+    missing = covered.filter(F.col("merge_value").isNotNull()).join(present, CELL_KEY, "left_anti").select(
         *CELL_KEY, F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("fill"),
         "merge_value", "anchor_row", "anchor_col", "inner", F.lit(False).alias("stored"),
     )

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from formwright.functions import upper_text
 from formwright.operators.ordering import explode_range
 
-MAX_KEYS = 3
-
 
 def header_cells(grid: DataFrame) -> DataFrame:
     """Prepared values on each form's header row: ``(workbook_id, col_no, raw_name)``."""
@@ -70,18 +68,16 @@ def form_layout(conf: DataFrame, extent: DataFrame, columns: DataFrame, kept: Da
     """One row per form with its settings and column facts.
 
     Arrays are indexed by column number: ``raw_names`` (1..max_col), ``names`` (kept columns,
-    de-duplicated) and ``is_key`` (header matches a key name).  Scalars: ``last_col``, the product
-    range ``prod_first``..``prod_last``, ``country_c`` (first column named like the country column),
-    ``key_col_1..3`` with ``key_is_country_1..3``, ``store_c``, the tally band and ``missing_column``."""
+    de-duplicated) and ``is_key`` (header matches a key name).  Arrays with one element per key:
+    ``key_cols`` and ``key_is_country``.  Scalars: ``last_col``, the product range
+    ``prod_first``..``prod_last``, ``country_c`` (first column named like the country column),
+    ``store_c``, the tally band, ``missing_key`` and ``missing_column`` (a key or the country)."""
     raw = columns.groupBy("workbook_id").agg(
         F.collect_list(F.struct("col_no", "raw_name")).alias("_raw_entries")
     )
     kept_agg = kept.groupBy("workbook_id").agg(
         F.max("last_col").alias("last_col"),
         F.collect_list(F.struct("col_no", "name")).alias("_name_entries"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("repeat_no") == 0, F.struct("norm_name", "col_no")))
-        ).alias("_first_col_by_name"),
     )
     d = conf.join(extent, "workbook_id").join(raw, "workbook_id").join(kept_agg, "workbook_id", "left")
     d = d.withColumn("raw_names", _dense(F.col("_raw_entries"), F.col("max_col")))
@@ -97,16 +93,17 @@ def form_layout(conf: DataFrame, extent: DataFrame, columns: DataFrame, kept: Da
     )
 
     def first_col(name):
-        return F.try_element_at(F.col("_first_col_by_name"), name)
+        """The first kept column with this final name: a repeated header may take the name of a later one."""
+        return F.nullif(F.array_position("names", name), F.lit(0)).cast("int")
+
+    def missing(name):
+        return ~F.coalesce(F.array_contains("names", name), F.lit(False))
 
-    missing_key = F.exists(F.col("_main_u"), lambda m: first_col(m).isNull())
-    missing_country = first_col(F.col("_country_u")).isNull()
-    d = d.withColumn("missing_column", F.coalesce(missing_key | missing_country, F.lit(True)))
+    d = d.withColumn("missing_key", F.exists("_main_u", missing))
+    d = d.withColumn("missing_column", F.col("missing_key") | missing(F.col("_country_u")))
     d = d.withColumn("country_c", first_col(F.col("_country_u")))
-    for k in range(1, MAX_KEYS + 1):
-        entry = F.try_element_at(F.col("_main_u"), F.lit(k))
-        d = d.withColumn(f"key_col_{k}", first_col(entry))
-        d = d.withColumn(f"key_is_country_{k}", entry == F.col("_country_u"))
+    d = d.withColumn("key_cols", F.transform("_main_u", first_col))
+    d = d.withColumn("key_is_country", F.transform("_main_u", lambda name: F.coalesce(name == F.col("_country_u"), F.lit(False))))
     d = d.withColumn("n_keys", F.size("main_cols"))
     d = d.withColumn("store_c", first_col(upper_text("store_col")))
     front = F.col("props_header_start_col")
@@ -120,7 +117,7 @@ def form_layout(conf: DataFrame, extent: DataFrame, columns: DataFrame, kept: Da
         lambda c: (c <= F.col("tally_last")) & F.try_element_at(F.col("raw_names"), c).isNotNull(),
     )
     d = d.withColumn("n_tally_named", F.when(F.col("tally_last") >= F.col("tally_first"), F.size(tally_names)).otherwise(F.lit(0)))
-    return d.drop("_raw_entries", "_name_entries", "_first_col_by_name", "_main_u", "_country_u")
+    return d.drop("_raw_entries", "_name_entries", "_main_u", "_country_u")
 
 
 def row_facts(cells: DataFrame) -> DataFrame:
@@ -141,8 +138,8 @@ def row_facts(cells: DataFrame) -> DataFrame:
     is_key_col = F.coalesce(F.try_element_at(F.col("is_key"), col), F.lit(False))
     marker = (col <= F.col("last_col")) & F.coalesce(F.array_contains(F.col("drop_rows_with"), v), F.lit(False))
     next_c = F.col("country_c") + 1
-    role_cols = [F.col("country_c"), next_c, F.col("store_c")] + [F.col(f"key_col_{k}") for k in range(1, MAX_KEYS + 1)]
-    is_role = v.isNotNull() & F.coalesce(F.array_contains(F.array(*role_cols), col), F.lit(False))
+    role_cols = F.concat(F.array(F.col("country_c"), next_c, F.col("store_c")), F.col("key_cols"))
+    is_role = v.isNotNull() & F.coalesce(F.array_contains(role_cols, col), F.lit(False))
     aggs = [
         F.count(F.when(in_tally & (v == tally_name), F.lit(1))).alias("_n_match"),
         F.count(F.when(in_tally & tally_name.isNull(), F.lit(1))).alias("_n_block"),
@@ -151,8 +148,7 @@ def row_facts(cells: DataFrame) -> DataFrame:
         F.max(marker).alias("has_marker"),
         F.collect_list(F.when(is_role, F.struct(col.alias("c"), v.alias("v")))).alias("_roles"),
     ]
-    keys = ["workbook_id", "row_no", "n_tally_named", "country_c", "store_c", "last_col",
-            *[f"key_col_{k}" for k in range(1, MAX_KEYS + 1)]]
+    keys = ["workbook_id", "row_no", "n_tally_named", "country_c", "store_c", "last_col", "key_cols"]
     facts = c.groupBy(*keys).agg(*aggs)
 
     def pick(target):
@@ -163,7 +159,7 @@ def row_facts(cells: DataFrame) -> DataFrame:
     out = facts.select(
         "workbook_id", "row_no", "has_key", "nonblank", "has_marker",
         pick(F.col("country_c")).alias("country_raw"), nxt.alias("next_raw"), pick(F.col("store_c")).alias("store"),
-        *[pick(F.col(f"key_col_{k}")).alias(f"key_raw_{k}") for k in range(1, MAX_KEYS + 1)],
+        F.transform("key_cols", pick).alias("keys_raw"),
         ((F.col("n_tally_named") > 0) & (F.col("_n_match") == F.col("n_tally_named")) & (F.col("_n_block") == 0))
         .alias("is_boundary"),
     )
@@ -196,7 +192,7 @@ def body_start(facts: DataFrame, layout: DataFrame, bounds: DataFrame) -> DataFr
     top = layout.select("workbook_id", (F.col("header_row") + 1).alias("row_no")).join(
         keyed, ["workbook_id", "row_no"], "left_anti"
     )
-    ok = layout.filter(~F.col("missing_column")).select("workbook_id").join(bounds, "workbook_id")
+    ok = layout.filter(~F.col("missing_key")).select("workbook_id").join(bounds, "workbook_id")
     return (
         after_run.unionByName(top)
         .join(ok, "workbook_id")

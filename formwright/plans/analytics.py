@@ -195,7 +195,7 @@ def unmatched_lookup_products(spark: SparkSession, folder: str) -> DataFrame:
     )
     return per_col.join(lines, "product", "left").select(
         "product", "n_forms", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce("qty", F.lit(0)).cast("decimal(18,6)").alias("qty"),
+        F.coalesce("qty", F.lit(0)).try_cast("decimal(18,6)").alias("qty"),
     )
 
 
@@ -277,10 +277,10 @@ def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     sums = lines.groupBy("form_key", *KEYS, "product").pivot("side", ["before", "after"]).agg(F.sum("qty"))
     out = sums.select(
         "form_key", *KEYS, "product",
-        F.coalesce("before", F.lit(0)).cast("decimal(18,6)").alias("qty_before"),
-        F.coalesce("after", F.lit(0)).cast("decimal(18,6)").alias("qty_after"),
+        F.coalesce("before", F.lit(0)).try_cast("decimal(18,6)").alias("qty_before"),
+        F.coalesce("after", F.lit(0)).try_cast("decimal(18,6)").alias("qty_after"),
     )
-    return out.filter(F.col("qty_before") != F.col("qty_after"))
+    return out.filter(~F.col("qty_before").eqNullSafe(F.col("qty_after")))
 
 
 # -- follow-up reports ----------------------------------------------------------------------------------

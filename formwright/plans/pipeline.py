@@ -27,10 +27,32 @@ LINE_COLUMNS = [
 CHECK_COLUMNS = ["workbook_id", "product_col", "product", "main_qty", "summary_qty", "matches"]
 KEYS = ["key_1", "key_2", "key_3"]
 
+
+def flat_keys() -> list:
+    """The first three output keys as columns of their own; the array ``keys`` holds all of them."""
+    return [F.get("keys", F.lit(i)).alias(name) for i, name in enumerate(KEYS)]
+
+
 # Reasons a form cannot be converted, in the order they are checked.
 REJECT_REASONS = ["unreadable", "no_sheet", "no_summary", "missing_column", "no_body"]
 
 
+def match_lookup(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Every line with the other columns of each lookup row that has its product's name, or once with nulls."""
+    named = lookup.filter(F.col("product_name").isNotNull()).withColumnRenamed("product_name", "_lk_product")
+    # The lookup is a small dimension; the planner broadcasts it when its size allows.
+    return lines.join(named, lines["product"] == named["_lk_product"], "left").drop("_lk_product")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number each form's lines from 0: by product column, then sheet row and lookup row, totals last."""
+    detail_block = F.when(F.col("is_total"), F.lit(LAST_BLOCK)).otherwise(block_of("src_row"))
+    return number_rows(
+        lines, ["workbook_id"], ["product_col", detail_block],
+        [F.col("is_total").asc(), F.col("src_row").asc(), F.col("lookup_row").asc_nulls_first()], "line_no",
+    )
+
+
 class FormPipeline:
     """All steps of converting a set of forms.
 
@@ -108,8 +130,7 @@ class FormPipeline:
         """Prepared cells with the form's column facts attached."""
         facts = self.layout.select(
             "workbook_id", "raw_names", "names", "is_key", "last_col", "prod_first", "prod_last", "country_c",
-            "store_c", "tally_first", "tally_last", "n_tally_named", "drop_rows_with",
-            *[f"key_col_{k}" for k in range(1, L.MAX_KEYS + 1)],
+            "store_c", "tally_first", "tally_last", "n_tally_named", "drop_rows_with", "key_cols",
         )
         return self.grid.join(facts, "workbook_id")
 
@@ -149,7 +170,7 @@ class FormPipeline:
     def body_rows(self) -> DataFrame:
         """Non-blank rows of each body (``drop_blank_rows``), with their row facts."""
         body = self.form_info.filter(F.col("body_start").isNotNull()).select(
-            "workbook_id", "body_start", "body_end", "n_keys", *[f"key_is_country_{k}" for k in range(1, L.MAX_KEYS + 1)]
+            "workbook_id", "body_start", "body_end", "key_is_country"
         )
         return (
             self.row_facts.join(body, "workbook_id")
@@ -163,12 +184,9 @@ class FormPipeline:
         rows = self.body_rows.filter(~F.col("has_marker"))
         rows = rows.withColumn("country", F.coalesce(F.col("next_raw"), F.col("country_raw")))
         rows = forward_fill(rows, ["workbook_id"], "row_no", "country", "country_filled")
-        for k in range(1, L.MAX_KEYS + 1):
-            value = F.when(F.coalesce(F.col(f"key_is_country_{k}"), F.lit(False)), F.col("country_filled")).otherwise(
-                F.col(f"key_raw_{k}")
-            )
-            rows = rows.withColumn(f"key_{k}", F.when(F.col("n_keys") >= k, F.coalesce(value, F.lit("0"))))
-        return self._stage(rows.select("workbook_id", "row_no", "country", "country_filled", *KEYS, "store"))
+        keys = F.zip_with("key_is_country", "keys_raw", lambda is_country, raw: F.coalesce(
+            F.when(is_country, F.col("country_filled")).otherwise(raw), F.lit("0")))
+        return self._stage(rows.select("workbook_id", "row_no", "country", "country_filled", keys.alias("keys"), "store"))
 
     # -- quantities ---------------------------------------------------------------------------
     @cached_property
@@ -198,7 +216,7 @@ class FormPipeline:
             F.col("value").alias("raw"), quantity("value").alias("qty"), "from_merge", "anchor_row", "anchor_col",
             F.col("colour").alias("cell_colour"),
         )
-        return c.join(self.kept_rows.select("workbook_id", "row_no", *KEYS, "store"), ["workbook_id", "row_no"])
+        return c.join(self.kept_rows.select("workbook_id", "row_no", "keys", "store"), ["workbook_id", "row_no"])
 
     @cached_property
     def product_totals(self) -> DataFrame:
@@ -215,7 +233,7 @@ class FormPipeline:
     def detail_lines(self) -> DataFrame:
         """Positive product cells as traced lines (``keep_positive_lines`` detail part)."""
         return self.product_cells.filter(F.col("qty") > 0).select(
-            "workbook_id", *KEYS, "product", "product_col", "qty",
+            "workbook_id", *flat_keys(), "keys", "product", "product_col", "qty",
             F.col("row_no").alias("src_row"), column_letters("product_col").alias("src_col"),
             cell_address("product_col", "row_no").alias("src_cell"), "cell_colour", F.lit(False).alias("is_total"),
             "from_merge", "anchor_row", "anchor_col", "store",
@@ -224,12 +242,11 @@ class FormPipeline:
     @cached_property
     def total_lines(self) -> DataFrame:
         """One TOTAL line per product with a positive total (``label_total_lines``)."""
-        n = self.layout.select("workbook_id", "n_keys")
-        t = self.product_totals.filter(F.col("total_qty") > 0).join(n, "workbook_id")
-        keys = [F.when(F.col("n_keys") >= k, F.lit("TOTAL")).alias(f"key_{k}") for k in range(1, L.MAX_KEYS + 1)]
+        keys = self.layout.select("workbook_id", F.array_repeat(F.lit("TOTAL"), F.col("n_keys")).alias("keys"))
+        t = self.product_totals.filter(F.col("total_qty") > 0).join(keys, "workbook_id")
         nul_s = F.lit(None).cast("string")
         return t.select(
-            "workbook_id", *keys, "product", "product_col", F.col("total_qty").alias("qty"),
+            "workbook_id", *flat_keys(), "keys", "product", "product_col", F.col("total_qty").alias("qty"),
             F.lit(None).cast("int").alias("src_row"), nul_s.alias("src_col"), nul_s.alias("src_cell"),
             nul_s.alias("cell_colour"), F.lit(True).alias("is_total"),
         )
@@ -248,22 +265,15 @@ class FormPipeline:
             nul_s = F.lit(None).cast("string")
             return self.lines.select("*", F.lit(None).cast("long").alias("lookup_row"),
                                      *[nul_s.alias(c) for c in LOOKUP_PAYLOAD])
-        lk = normalize_lookup(self.lookup).filter(F.col("product_name").isNotNull()).select(
-            F.col("product_name").alias("_lk_product"), "lookup_row", *LOOKUP_PAYLOAD
-        )
-        # The lookup is a small dimension; the planner broadcasts it when its size allows.
-        return self.lines.join(lk, self.lines["product"] == lk["_lk_product"], "left").drop("_lk_product")
+        return match_lookup(self.lines, normalize_lookup(self.lookup))
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        """Numbered, enriched order lines of every accepted form (``sales_order_lines``)."""
-        detail_block = F.when(F.col("is_total"), F.lit(LAST_BLOCK)).otherwise(block_of("src_row"))
-        numbered = number_rows(
-            self.enriched_lines, ["workbook_id"], ["product_col", detail_block],
-            [F.col("is_total").asc(), F.col("src_row").asc(), F.col("lookup_row").asc_nulls_first()], "line_no",
-        )
+        """Numbered, enriched order lines of every accepted form (``sales_order_lines``).
+
+        Besides the named columns, ``keys`` holds all output keys, however many the layout has."""
         # Staged: reports, row styles, sorting and the current-lines table all read the lines.
-        return self._stage(numbered.select(*LINE_COLUMNS))
+        return self._stage(number_lines(self.enriched_lines).select(*LINE_COLUMNS, "keys"))
 
     # -- checks and verdicts ------------------------------------------------------------------
     @cached_property

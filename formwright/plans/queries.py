@@ -17,7 +17,7 @@ from formwright.operators.ordering import global_rank
 from formwright.operators.profiles import SETTINGS_COLUMNS, resolve_profiles as _resolve
 from formwright.operators.profiles import tag_entity as _tag_entity
 from formwright.plans.forms import corpus_for, layout_columns
-from formwright.plans.pipeline import CHECK_COLUMNS, KEYS
+from formwright.plans.pipeline import CHECK_COLUMNS, KEYS, LINE_COLUMNS, flat_keys
 from formwright.tables import FormTables
 
 # -- settings and sheets ---------------------------------------------------------------------------
@@ -122,7 +122,7 @@ def forward_fill_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_blanks(spark: SparkSession, folder: str) -> DataFrame:
-    return _scanned(spark, folder).kept_rows.select("workbook_id", "row_no", *KEYS)
+    return _scanned(spark, folder).kept_rows.select("workbook_id", "row_no", *flat_keys())
 
 
 def select_product_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +157,7 @@ def append_total_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpivot_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _scanned(spark, folder).product_cells.select(
-        "workbook_id", F.col("row_no").alias("src_row"), "product_col", "product", *KEYS, "qty"
+        "workbook_id", F.col("row_no").alias("src_row"), "product_col", "product", *flat_keys(), "qty"
     )
 
 
@@ -203,7 +203,7 @@ def enrich_with_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched, traceable order lines of every scanned form."""
-    return _scanned(spark, folder).order_lines
+    return _scanned(spark, folder).order_lines.select(*LINE_COLUMNS)
 
 
 def sequence_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,8 +261,8 @@ def report_names(chosen: DataFrame, suffix: str = REPORT_SUFFIX) -> DataFrame:
                          F.concat(F.col("workbook_id"), F.lit("/"), name).alias("report_path"))
 
 
-def report_file_names(spark: SparkSession, folder: str) -> DataFrame:
-    return report_names(_scanned(spark, folder).chosen_sheet)
+def report_file_names(spark: SparkSession, folder: str, suffix: str = REPORT_SUFFIX) -> DataFrame:
+    return report_names(_scanned(spark, folder).chosen_sheet, suffix)
 
 
 # -- headed sheets ----------------------------------------------------------------------------------------
@@ -322,7 +322,7 @@ def form_files_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def form_files_to_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus_for(spark, folder).uploaded.order_lines
+    return corpus_for(spark, folder).uploaded.order_lines.select(*LINE_COLUMNS)
 
 
 def form_files_cross_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,7 +345,7 @@ def write_table_workbooks(spark: SparkSession, folder: str, sheet_names: list[st
     from formwright.sources.reports import table_workbooks
 
     p = _scanned(spark, folder)
-    books = table_workbooks([(p.order_lines, "workbook_id", ["line_no"]), (p.checks, "workbook_id", ["product_col"])],
+    books = table_workbooks([(p.order_lines.select(*LINE_COLUMNS), "workbook_id", ["line_no"]), (p.checks, "workbook_id", ["product_col"])],
                             sheet_names)
     return books.select("file_key", F.concat(F.col("file_key"), F.lit("/tables.xlsx")).alias("file_path"),
                         "n_sheets", "content")
