@@ -54,3 +54,24 @@ def scan_all_sheets(sheets: DataFrame, cells: DataFrame, sheet_names: list[str]
         s = s.filter(F.col("sheet_name").isin(list(sheet_names)))
     t = headed_sheet(cells, s.select("workbook_id", "sheet_no", "sheet_name"))
     return t.select("workbook_id", "sheet_no", "sheet_name", "row_no", "col_no", "column_name", "value")
+
+
+def lookup_sheet(cells: DataFrame, sheets: DataFrame, key_heading: str = "PRODUCT NAME") -> DataFrame:
+    """Sheets read as lookups with whatever columns they have: ``lookup_row, product_name, payload``.
+
+    The names in row 1 head the columns.  ``product_name`` comes from the first column headed
+    ``key_heading`` (in any case), ``payload`` holds the values of all other headed columns in sheet
+    order, null where blank.  Values are cleaned as in ``normalize_lookup``; blank rows are left out."""
+    c = distinct_cells(cells).join(sheets, ["workbook_id", "sheet_no"], "left_semi").select(
+        "workbook_id", "sheet_no", "row_no", "col_no", _clean("value").alias("value")).filter("value is not null")
+    # A worksheet has at most 16384 columns, so the headings of a sheet and the cells of a row fit a list.
+    heads = c.filter("row_no = 1").groupBy("workbook_id", "sheet_no").agg(
+        F.array_sort(F.collect_list(F.struct("col_no", "value"))).alias("heads"))
+    named = F.filter("heads", lambda head: head["value"] == key_heading)
+    heads = heads.withColumn("key_col", F.try_element_at(named, F.lit(1))["col_no"])
+    rows = c.filter("row_no > 1").groupBy("workbook_id", "sheet_no", "row_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("col_no", "value"))).alias("by_col"))
+    others = F.filter("heads", lambda head: head["col_no"] != F.col("key_col"))
+    return rows.join(heads.filter("key_col is not null"), ["workbook_id", "sheet_no"]).select(
+        F.col("row_no").cast("long").alias("lookup_row"), F.try_element_at("by_col", F.col("key_col")).alias("product_name"),
+        F.transform(others, lambda head: F.try_element_at(F.col("by_col"), head["col_no"])).alias("payload"))

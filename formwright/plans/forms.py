@@ -81,6 +81,19 @@ class Corpus:
         file_forms = self.file_only_ids.join(self.registry.select("workbook_id"), "workbook_id", "left_semi")
         return CombinedPipeline(self.scanned, self.uploaded, file_forms)
 
+    @cached_property
+    def converted(self) -> "CombinedPipeline":
+        """Every form of the scanned pipeline, and every readable upload that is not among them."""
+        return CombinedPipeline(self.scanned, self.uploaded, self.decoded.books.select("workbook_id").join(
+            self.scanned.forms.select("workbook_id"), "workbook_id", "left_anti"))
+
+    def grids(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Sheets, cells and merged ranges of every readable workbook, scanned or else decoded."""
+        t, d = self.tables, self.decoded
+        return tuple(
+            scanned.unionByName(decoded.select(*scanned.columns).join(self.file_only_ids, "workbook_id", "left_semi"))
+            for scanned, decoded in ((t.form_sheets, d.sheets), (t.form_cells, d.cells), (t.form_merges, d.merges)))
+
     @cached_property
     def verdicts(self) -> DataFrame:
         """Status of every registered workbook (unreadable when it has no grid at all)."""

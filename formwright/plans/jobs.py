@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from formwright.plans.forms import Corpus
 from formwright.plans.pipeline import FormPipeline
-from formwright.plans.queries import report_names, with_row_styles
+from formwright.plans.queries import REPORT_SUFFIX, accepted_report_names, with_row_styles
 from formwright.session import release_staged, reliable_checkpoint, staged_mark
 from formwright.sources.reports import report_workbooks, save_files
 
@@ -56,11 +56,12 @@ def convert_uploaded_files(spark: SparkSession, folder: str, out_dir: str) -> No
         release_staged(mark)
 
 
-def write_reports(spark: SparkSession, folder: str, out_dir: str, keep_cols: list[str] | None = None) -> DataFrame:
+def write_reports(spark: SparkSession, folder: str, out_dir: str, keep_cols: list[str] | None = None,
+                  suffix: str = REPORT_SUFFIX) -> DataFrame:
     """Encode one report per accepted scanned form on the workers and save it at its report path."""
     mark = staged_mark()
     p = Corpus(spark, folder).scanned
-    books = report_workbooks(with_row_styles(p.order_lines), p.checks, report_names(p.chosen_sheet), keep_cols)
+    books = report_workbooks(with_row_styles(p.order_lines), p.checks, accepted_report_names(p, suffix), keep_cols)
     return _save_with_manifest(spark, books, out_dir, "report_path", mark)
 
 
@@ -156,3 +157,31 @@ def write_table_books(spark: SparkSession, folder: str, out_dir: str, sheet_name
     books = write_table_workbooks(spark, folder, sheet_names)
     # What was staged so far belongs to the folder's shared steps, which later queries read.
     return _save_with_manifest(spark, books, out_dir, "file_path", staged_mark())
+
+
+def convert_with_lookup_workbook(spark: SparkSession, folder: str, lookup_path: str, out_dir: str) -> None:
+    """Convert all forms, tag their lines from a lookup workbook, and write lines and rejects."""
+    from formwright.plans.lookup_workbooks import read_lookup_workbook, rejected_forms, tag_lines
+
+    mark, out = staged_mark(), out_dir.rstrip("/")
+    try:
+        corpus = Corpus(spark, folder)
+        lines = tag_lines(corpus, read_lookup_workbook(spark, lookup_path))
+        lines.write.mode("overwrite").partitionBy("workbook_id").parquet(f"{out}/order_lines")
+        rejected_forms(corpus).write.mode("overwrite").parquet(f"{out}/rejects")
+    finally:
+        release_staged(mark)
+
+
+def write_purchase_quantities(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Write what to buy from each vendor, and the demand without one clear vendor with its reason."""
+    from formwright.plans.purchasing import demand_by_vendor
+
+    mark, out = staged_mark(), out_dir.rstrip("/")
+    try:
+        corpus = Corpus(spark, folder)
+        demand = reliable_checkpoint(demand_by_vendor(corpus.demand_lines, corpus.tables.batch_lookup))
+        demand.filter("reason is null").drop("reason").write.mode("overwrite").parquet(f"{out}/purchases")
+        demand.filter("reason is not null").select("product", "qty", "reason").write.mode("overwrite").parquet(f"{out}/exceptions")
+    finally:
+        release_staged(mark)

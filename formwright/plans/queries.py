@@ -261,6 +261,11 @@ def report_names(chosen: DataFrame, suffix: str = REPORT_SUFFIX) -> DataFrame:
                          F.concat(F.col("workbook_id"), F.lit("/"), name).alias("report_path"))
 
 
+def accepted_report_names(pipeline, suffix: str = REPORT_SUFFIX) -> DataFrame:
+    """Report names of the forms that get one, with or without product columns."""
+    return report_names(pipeline.chosen_sheet.join(pipeline.accepted, "workbook_id", "left_semi"), suffix)
+
+
 def report_file_names(spark: SparkSession, folder: str, suffix: str = REPORT_SUFFIX) -> DataFrame:
     return report_names(_scanned(spark, folder).chosen_sheet, suffix)
 
@@ -337,7 +342,7 @@ def write_report_workbooks(spark: SparkSession, folder: str, keep_cols: list[str
     from formwright.sources.reports import report_workbooks
 
     p = _scanned(spark, folder)
-    return report_workbooks(with_row_styles(p.order_lines), p.checks, report_names(p.chosen_sheet), keep_cols)
+    return report_workbooks(with_row_styles(p.order_lines), p.checks, accepted_report_names(p), keep_cols)
 
 
 def write_table_workbooks(spark: SparkSession, folder: str, sheet_names: list[str] | None = None) -> DataFrame:

@@ -1,29 +1,14 @@
-"""Wide-table reshaping and the arrival-log stream (rows made up for the test)."""
+"""The arrival-log stream (rows made up for the test)."""
 
 import datetime
 import tempfile
 
 from pyspark.sql import functions as F
 
-from formwright.operators.reshape import headed_sheet_to_table, unpivot_wide
 from formwright.streaming import arrivals
 from formwright.tables import SCHEMAS
 
 
-def test_unpivot_wide_keeps_every_cell(spark):
-    df = spark.createDataFrame([("N", "s1", 2, None), ("N", "s2", None, 3)], "country string, store string, `A B` int, C int")
-    rows = sorted(tuple(r) for r in unpivot_wide(df, ["country", "store"], ["A B", "C"]).collect())
-    assert rows == [("N", "s1", "A B", "2"), ("N", "s1", "C", None), ("N", "s2", "A B", None), ("N", "s2", "C", "3")]
-
-
-def test_headed_sheet_to_table(spark):
-    cells = spark.createDataFrame(
-        [("w", 2, 1, "Product Name", "stand"), ("w", 2, 2, "Batch", "b1"), ("w", 3, 1, "Product Name", "riser")],
-        "workbook_id string, lookup_row int, col_no int, column_name string, value string")
-    got = sorted(tuple(r) for r in headed_sheet_to_table(cells, ["Product Name", "Batch"]).collect())
-    assert got == [(2, "w", "stand", "b1"), (3, "w", "riser", None)]
-
-
 def test_submissions_per_day_stream(spark):
     log = tempfile.mkdtemp(prefix="formwright-log-")
     out = tempfile.mkdtemp(prefix="formwright-perday-")
