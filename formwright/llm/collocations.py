@@ -1,7 +1,8 @@
 """Phrases that occur more often than their parts would by chance.
 
-Words are counted first, since a phrase is never more frequent than its words.  Then every frequent
-word starts a suffix that ends before the next rare word or after ``longest`` words.  Pointers to the
+Words and pairs of neighbours are counted first, since a phrase is never more frequent than they are.
+Then every word starts a suffix that ends before the next rare word or pair, or after ``longest``
+words.  Pointers to the
 suffixes are routed by their leading words, so that all occurrences of a phrase meet in one group,
 and each group is sorted by a three-way quicksort, word by word: the part equal to the pivot is one
 phrase, its size is the phrase's count, and it is sorted on by the next word.  Parts that hold fewer
@@ -13,7 +14,7 @@ the words they use.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -69,8 +70,18 @@ def _word_numbers(texts: list[str], words: _Words) -> Iterator[np.ndarray]:
         at = end
 
 
-def _suffixes(texts: list[str], words: _Words, longest: int) -> Iterator[np.ndarray]:
-    """Word numbers of every suffix of every piece, cut to ``longest`` words and filled up with 0."""
+def _pair_bits(words: _Words, lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The filter's bit of each pair of neighbours."""
+    seed = crc32(lang.encode())
+    hashes = np.fromiter((crc32(word, seed) for word in words.listed), np.uint64, len(words.listed))
+    mixed = (hashes[first] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[second]) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(32)) % np.uint64(FILTER_BITS)
+
+
+def _suffixes(texts: list[str], words: _Words, longest: int, lang: str = "", pairs: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """Word numbers of every suffix of every piece, cut to ``longest`` words and filled up with 0.
+
+    With a filter of frequent ``pairs``, a suffix also ends between two words that are a rare pair."""
     rest = np.zeros(0, np.uint32)
     numbers = _word_numbers(texts, words)
     while rest is not None:
@@ -79,9 +90,14 @@ def _suffixes(texts: list[str], words: _Words, longest: int) -> Iterator[np.ndar
         starts = np.flatnonzero(flow[:max(0, len(flow) - longest + 1)])
         rows = np.zeros((len(starts), longest), np.uint32)
         inside = np.ones(len(starts), bool)
+        if pairs is not None:
+            bits = _pair_bits(words, lang, flow[:-1], flow[1:])
+            joined = np.append(pairs[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1, 0).astype(bool)
         for k in range(longest):
             word = flow[starts + k]
             inside &= word > 0
+            if k and pairs is not None:
+                inside &= joined[starts + k - 1]
             rows[:, k] = word * inside
         yield rows
         rest = None if new is None else flow[max(0, len(flow) - longest + 1):]
@@ -192,6 +208,57 @@ def _word_filter(words: DataFrame) -> np.ndarray:
     return bits
 
 
+#: The filter of pairs is counted in so many slots of 65,536 bits.
+SLOTS = FILTER_BITS >> 16
+
+
+def _count_pairs(frequent) -> Callable:
+    """How many pairs of frequent neighbours fall on each bit of the filter, for each batch by slot."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, texts in _by_lang(batch):
+                words = _Words(lang, frequent.value)
+                for rows in _suffixes(texts, words, 2):
+                    rows = rows[rows[:, 1] > 0]
+                    bits, counts = np.unique(_pair_bits(words, lang, rows[:, 0], rows[:, 1]), return_counts=True)
+                    edges = np.searchsorted(bits, np.arange(SLOTS + 1, dtype=np.uint64) << np.uint64(16))
+                    places, counts = (bits & np.uint64(0xFFFF)).astype(np.uint16), counts.astype(np.uint32)
+                    yield _batch([(slot, places[a:b].tobytes(), counts[a:b].tobytes())
+                                  for slot, (a, b) in enumerate(zip(edges, edges[1:])) if a < b], "slot int, places binary, counts binary")
+
+    return count
+
+
+def _frequent_bits(least: int) -> Callable:
+    """Add up the counts of each slot, whose rows stand side by side, and keep a bit for each large sum."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot, sums = None, np.zeros(1 << 16, np.int64)
+        done = lambda: _batch([(slot, np.packbits(sums >= least, bitorder="little").tobytes())], "slot int, bits binary")
+        for batch in batches:
+            for own, places, counts in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                if own != slot:
+                    if slot is not None:
+                        yield done()
+                    slot, sums = own, np.zeros(1 << 16, np.int64)
+                sums[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint32)
+        if slot is not None:
+            yield done()
+
+    return add
+
+
+def _pair_filter(texts: DataFrame, frequent, least: int) -> np.ndarray:
+    """A bit for every frequent pair, as bytes; like the filter of words it has ``FILTER_BITS`` bits at most."""
+    counted = texts.mapInArrow(_count_pairs(frequent), "slot int, places binary, counts binary")
+    found = counted.repartition("slot").sortWithinPartitions("slot").mapInArrow(_frequent_bits(least), "slot int, bits binary")
+    bits = np.zeros((SLOTS, 1 << 13), np.uint8)
+    for row in found.collect():
+        bits[row["slot"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
 def _leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that are as long as the lead, for each packed row by itself."""
     for batch in batches:
@@ -225,13 +292,14 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col:
     if longest < 2:
         return single, totals
     frequent = spark.sparkContext.broadcast(_word_filter(single))
+    pairs = spark.sparkContext.broadcast(_pair_filter(texts, frequent, least))
     routes = 1 + (single.agg(F.sum("n")).first()[0] or 0) // group
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, some in _by_lang(batch):
                 words = _Words(lang, frequent.value)
-                for rows in _suffixes(some, words, longest):
+                for rows in _suffixes(some, words, longest, lang, pairs.value):
                     rows = rows[rows[:, 1] > 0]
                     yield _batch(list(_pack(lang, rows, np.ones(len(rows), np.int64), words.listed, 2, routes)), PACKED)
 
