@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +30,14 @@ def upper_text(col: Column | str) -> Column:
     """Upper-case with full Unicode case mapping (``ß`` becomes ``SS``)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.upper(c)
+
+
+def _compose(texts: pd.Series) -> pd.Series:
+    return texts.str.normalize("NFC")
+
+
+def composed_upper(col: Column | str) -> Column:
+    """Upper-cased text in composed form (NFC), so that neither case nor the encoding of accents tells texts apart.
+
+    Composing needs Python: apply it after repeated texts are folded."""
+    return F.pandas_udf(_compose, "string")(upper_text(col))

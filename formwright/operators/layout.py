@@ -71,7 +71,7 @@ def form_layout(conf: DataFrame, extent: DataFrame, columns: DataFrame, kept: Da
     de-duplicated) and ``is_key`` (header matches a key name).  Arrays with one element per key:
     ``key_cols`` and ``key_is_country``.  Scalars: ``last_col``, the product range
     ``prod_first``..``prod_last``, ``country_c`` (first column named like the country column),
-    ``store_c``, the tally band, ``missing_key`` and ``missing_column`` (a key or the country)."""
+    ``store_c`` and ``code_c`` (the store's name and code), the tally band, ``missing_key`` and ``missing_column`` (a key or the country)."""
     raw = columns.groupBy("workbook_id").agg(
         F.collect_list(F.struct("col_no", "raw_name")).alias("_raw_entries")
     )
@@ -105,7 +105,7 @@ def form_layout(conf: DataFrame, extent: DataFrame, columns: DataFrame, kept: Da
     d = d.withColumn("key_cols", F.transform("_main_u", first_col))
     d = d.withColumn("key_is_country", F.transform("_main_u", lambda name: F.coalesce(name == F.col("_country_u"), F.lit(False))))
     d = d.withColumn("n_keys", F.size("main_cols"))
-    d = d.withColumn("store_c", first_col(upper_text("store_col")))
+    d = d.withColumn("store_c", first_col(upper_text("store_col"))).withColumn("code_c", first_col(upper_text("storesap_col")))
     front = F.col("props_header_start_col")
     end = F.col("props_header_end_col")
     d = d.withColumn("prod_first", front + 1).withColumn(
@@ -126,7 +126,7 @@ def row_facts(cells: DataFrame) -> DataFrame:
     One row per ``(workbook_id, row_no)`` with a cell position: whether it repeats the tally
     headers (``is_boundary``), holds a key (``has_key``), holds any value (``nonblank``), holds a
     subtotal marker within the kept columns (``has_marker``), and the values of the country
-    column, the column right of it, the key columns and the store column.
+    column, the column right of it, the key columns, and the store's name and code.
 
     Only counts and flags are aggregated over all cells (hash aggregation); the few cells of
     key columns are gathered in a short list per row and picked out afterwards."""
@@ -138,7 +138,7 @@ def row_facts(cells: DataFrame) -> DataFrame:
     is_key_col = F.coalesce(F.try_element_at(F.col("is_key"), col), F.lit(False))
     marker = (col <= F.col("last_col")) & F.coalesce(F.array_contains(F.col("drop_rows_with"), v), F.lit(False))
     next_c = F.col("country_c") + 1
-    role_cols = F.concat(F.array(F.col("country_c"), next_c, F.col("store_c")), F.col("key_cols"))
+    role_cols = F.concat(F.array(F.col("country_c"), next_c, F.col("store_c"), F.col("code_c")), F.col("key_cols"))
     is_role = v.isNotNull() & F.coalesce(F.array_contains(role_cols, col), F.lit(False))
     aggs = [
         F.count(F.when(in_tally & (v == tally_name), F.lit(1))).alias("_n_match"),
@@ -148,7 +148,7 @@ def row_facts(cells: DataFrame) -> DataFrame:
         F.max(marker).alias("has_marker"),
         F.collect_list(F.when(is_role, F.struct(col.alias("c"), v.alias("v")))).alias("_roles"),
     ]
-    keys = ["workbook_id", "row_no", "n_tally_named", "country_c", "store_c", "last_col", "key_cols"]
+    keys = ["workbook_id", "row_no", "n_tally_named", "country_c", "store_c", "code_c", "last_col", "key_cols"]
     facts = c.groupBy(*keys).agg(*aggs)
 
     def pick(target):
@@ -159,6 +159,7 @@ def row_facts(cells: DataFrame) -> DataFrame:
     out = facts.select(
         "workbook_id", "row_no", "has_key", "nonblank", "has_marker",
         pick(F.col("country_c")).alias("country_raw"), nxt.alias("next_raw"), pick(F.col("store_c")).alias("store"),
+        pick(F.col("code_c")).alias("store_code"),
         F.transform("key_cols", pick).alias("keys_raw"),
         ((F.col("n_tally_named") > 0) & (F.col("_n_match") == F.col("n_tally_named")) & (F.col("_n_block") == 0))
         .alias("is_boundary"),

@@ -185,3 +185,19 @@ def write_purchase_quantities(spark: SparkSession, folder: str, out_dir: str) ->
         demand.filter("reason is not null").select("product", "qty", "reason").write.mode("overwrite").parquet(f"{out}/exceptions")
     finally:
         release_staged(mark)
+
+
+def write_deliveries(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Save one delivery workbook per batch and country, and what can't be delivered, with its reason, as ``_exceptions``.
+
+    Files are named after batch and country in URL encoding, so that no name leaves its folder."""
+    from formwright.plans.deliveries import delivery_demand, delivery_workbooks
+
+    mark = staged_mark()
+    corpus = Corpus(spark, folder)
+    demand = reliable_checkpoint(delivery_demand(corpus.demand_lines, corpus.tables.batch_lookup))
+    demand.filter("reason is not null").write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_exceptions")
+    safe = lambda name: F.replace(F.url_encode(F.coalesce(name, F.lit(""))), F.lit("."), F.lit("%2E"))
+    books = delivery_workbooks(demand.filter("reason is null").drop("reason"))
+    named = books.withColumn("file_path", F.concat(F.lit("batch="), safe(F.col("batch")), F.lit("/country="), safe(F.col("country")), F.lit(".xlsx")))
+    return _save_with_manifest(spark, named, out_dir, "file_path", mark)

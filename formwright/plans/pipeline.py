@@ -130,7 +130,7 @@ class FormPipeline:
         """Prepared cells with the form's column facts attached."""
         facts = self.layout.select(
             "workbook_id", "raw_names", "names", "is_key", "last_col", "prod_first", "prod_last", "country_c",
-            "store_c", "tally_first", "tally_last", "n_tally_named", "drop_rows_with", "key_cols",
+            "store_c", "code_c", "tally_first", "tally_last", "n_tally_named", "drop_rows_with", "key_cols",
         )
         return self.grid.join(facts, "workbook_id")
 
@@ -186,7 +186,7 @@ class FormPipeline:
         rows = forward_fill(rows, ["workbook_id"], "row_no", "country", "country_filled")
         keys = F.zip_with("key_is_country", "keys_raw", lambda is_country, raw: F.coalesce(
             F.when(is_country, F.col("country_filled")).otherwise(raw), F.lit("0")))
-        return self._stage(rows.select("workbook_id", "row_no", "country", "country_filled", keys.alias("keys"), "store"))
+        return self._stage(rows.select("workbook_id", "row_no", "country", "country_filled", keys.alias("keys"), "store", "store_code"))
 
     # -- quantities ---------------------------------------------------------------------------
     @cached_property

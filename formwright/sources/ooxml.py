@@ -12,6 +12,7 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
@@ -144,18 +145,28 @@ def open_workbook(content: bytes, max_bytes: int = MAX_DECOMPRESSED_BYTES) -> Wo
         infos = archive.infolist()
     except (zipfile.BadZipFile, OSError, ValueError) as exc:
         raise UnreadableWorkbook(f"not a zip archive: {exc}") from exc
-    if sum(i.file_size for i in infos) > max_bytes:
-        raise UnreadableWorkbook("decompressed size over the limit")
-    names = set(archive.namelist())
+    sizes = {info.filename: info.file_size for info in infos}
+
+    def check_size(parts: Iterable[str]) -> None:
+        """Only parts that are read count, so pictures may have any size."""
+        if sum(sizes.get(part, 0) for part in parts) > max_bytes:
+            raise UnreadableWorkbook("decompressed size over the limit")
+
+    names = set(sizes)
+    links = [name for name in names if name.endswith(".rels")]
+    check_size(links)
     workbook_part = "xl/workbook.xml"
     for _, (kind, target) in _relationships(archive, "").items():
         if kind == OFFICE_DOCUMENT:
             workbook_part = target
     if workbook_part not in names:
         raise UnreadableWorkbook("no workbook part")
+    check_size([*links, workbook_part])
     try:
         root = _read_xml(archive, workbook_part)
         rels = _relationships(archive, workbook_part)
+        check_size({*links, workbook_part, *(
+            part for kind, part in rels.values() if kind.rsplit("/", 1)[-1] in ("worksheet", "sharedStrings", "styles"))})
         sheets = []
         for i, s in enumerate(root.iter(f"{MAIN}sheet"), start=1):
             rel = rels.get(s.get(f"{DOC_REL}id"))

@@ -8,6 +8,7 @@ import pytest
 
 from formwright.plans.pipeline import FormPipeline
 from formwright.sources.files import DecodedFiles
+from formwright.sources.ooxml import UnreadableWorkbook, decode
 from formwright.sources.xlsx_writer import SheetData, encode_workbook
 from tests.forms import FORM_SCHEMA, PROFILE_SCHEMA, REGULAR, SEASONAL, WORKED_ID, WORKED_MERGES, WORKED_ROWS, \
     pipeline_for, worked_form
@@ -160,3 +161,13 @@ def test_file_failing_part_way_contributes_nothing(spark):
     assert {r.workbook_id for r in d.sheets.collect()} == {"up/fine.xlsx"}
     assert d.cells.filter("workbook_id = 'up/broken.xlsx'").count() == 0
     assert d.cells.count() == 2001
+
+
+def test_pictures_do_not_count_toward_the_size_limit():
+    content = encode_workbook([SheetData("A", ["x"], [["1"]])])
+    with_picture = io.BytesIO(content)
+    with zipfile.ZipFile(with_picture, "a", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("xl/media/image1.png", bytes(300_000))
+    assert decode(with_picture.getvalue(), max_bytes=100_000) == decode(content)
+    with pytest.raises(UnreadableWorkbook):
+        decode(content, max_bytes=1_000)
