@@ -104,6 +104,19 @@ def release_staged(since: int) -> None:
             pass
 
 
+def stage_and_release(df: DataFrame, since: int) -> DataFrame:
+    """Stage ``df``, then delete all other tables this thread staged after ``since``.
+
+    For chains of long steps: once a step's result is written, nothing reads what led to it."""
+    staged = reliable_checkpoint(df)
+    own = _staged_paths().pop()
+    try:
+        release_staged(since)
+    finally:
+        _staged_paths().append(own)
+    return staged
+
+
 _SHIPPED: set[str] = set()
 
 
