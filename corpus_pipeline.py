@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, folder)`` and returns a DataFrame.  It is written as Parquet and
 read again as the next stage's documents, so a stage that fails is repeated from the last table.
-All stages but the last return the columns of the documents.
+All stages but the last return the columns of the documents.  Once a stage's table is written, the
+tables that led to it are deleted.
 """
 
 from __future__ import annotations
@@ -17,27 +18,37 @@ from formwright.llm.pii import detect_pii
 from formwright.llm.queries import toxicity_model
 from formwright.llm.text import read_table
 from formwright.llm.toxicity import score_toxicity
-from formwright.session import reliable_checkpoint
+from formwright.session import stage_and_release, staged_mark
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The texts, and all other columns packed into one, so that no new column can replace them."""
+    return docs.select("text", F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("document"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` in their order, from rows that ``_set_aside`` packed."""
+    return rows.select(*[F.col("text") if name == "text" else F.col("document")[name].alias(name) for name in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic, by a model of the labelled ones."""
-    scored = score_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    scored = score_toxicity(_set_aside(docs), toxicity_model(docs, read_table(spark, folder, "labels")))
+    return _restored(scored.where("toxicity < 0.5"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near copies."""
-    dropped = join_near_duplicates(docs).where("not keeps").select("doc_id")
+    dropped = join_near_duplicates(docs.select("doc_id", "text")).where("not keeps").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The same documents with personal data replaced by its kind."""
-    masked = detect_pii(docs).withColumn("text", F.col("pii_masked"))
+    masked = _restored(detect_pii(_set_aside(docs)).withColumn("text", F.col("pii_masked")), docs)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    return masked
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +72,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
-    docs = read_table(spark, folder, "documents")
+    docs, mark = read_table(spark, folder, "documents"), staged_mark()
     for _, stage in STAGES:
-        docs = reliable_checkpoint(stage(spark, docs, folder))
+        docs = stage_and_release(stage(spark, docs, folder), mark)
     return docs
