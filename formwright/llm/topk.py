@@ -23,6 +23,8 @@ from formwright.session import reliable_checkpoint, ship_package
 INDEX_BITS = 5
 #: Queries whose bitmaps are added together; the bitmaps of so many stay in a core's cache.
 TOGETHER = 64
+#: Blocks of either kind that meet in one group, once there are groups for all tasks.
+BLOCKS_TOGETHER = 8
 PACKED = "ids binary, vectors binary, width int"
 
 
@@ -127,6 +129,24 @@ class SlicedBlock:
                     yield int(query_id), int(self.ids[rows[i]]), int(scores[i])
 
 
+def _meetings(blocks: DataFrame, asked: DataFrame) -> DataFrame:
+    """Every block of vectors beside every block of queries of the same width, spread over a grid.
+
+    Vectors are dealt to its rows and queries to its columns.  Each block is sent to all groups of
+    its row or column, so each pair meets once, in the group where both cross."""
+    n_blocks, n_asked = max(1, blocks.count()), max(1, asked.count())
+    slots = 2 * blocks.sparkSession.sparkContext.defaultParallelism
+    down = max(min(n_blocks, slots), -(-n_blocks // BLOCKS_TOGETHER))
+    across = max(min(n_asked, -(-slots // down)), -(-n_asked // BLOCKS_TOGETHER))
+    deal = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # A stated number of partitions keeps adaptive execution from joining small groups into few tasks.
+    spread = lambda rows: rows.repartition(2 * down * across, "down", "across", "width")
+    vectors = spread(blocks.where("width > 0").withColumn("down", deal("ids", down)).withColumn("across", every(across)))
+    queries = spread(asked.withColumn("across", deal("query_ids", across)).withColumn("down", every(down)))
+    return vectors.hint("merge").join(queries, ["down", "across", "width"]).drop("down", "across")
+
+
 def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
                  vector_col: str = "embedding", scale: float = 256.0) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product, for every query.
@@ -154,10 +174,8 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
                 yield pa.RecordBatch.from_pydict({
                     name: pa.array(values, pa.int64()) for name, values in zip(("query_id", "vec_id", "score"), columns)})
 
-    asked = packed(queries).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                                   F.col("width").alias("query_width"))
-    pairs = packed(vectors).crossJoin(asked).where("width = query_width and width > 0")
-    found = pairs.mapInArrow(score, "query_id long, vec_id long, score long")
+    asked = packed(queries).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "width")
+    found = _meetings(packed(vectors), asked).mapInArrow(score, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
