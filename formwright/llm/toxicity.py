@@ -100,15 +100,15 @@ def _with_features(rows: DataFrame, text_col: str, words: list[str], stems: list
     return packed.mapInArrow(read, schema).select("row", array_to_vector("found").alias("features"))
 
 
-def _lexicon(rows: DataFrame, most_terms: int) -> tuple[list[str], list[str], float, int]:
-    """Words and word beginnings that give away toxic documents; also the base rate and row count.
+def _lexicon(rows: DataFrame, most_terms: int) -> tuple[list[str], list[str], float]:
+    """Words and word beginnings that give away toxic documents; also the base rate.
 
     A term enters if its share of toxic documents is above the base rate by more than chance
     would do for any of all terms (a likelihood ratio against the number of terms)."""
     toxic, n = rows.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
     rate = toxic / n if n else 0.0
     if not 0 < rate < 1:
-        return [], [], rate, n
+        return [], [], rate
     words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= 4)
     terms = F.concat(
         F.transform(words, lambda w: F.concat(F.lit("="), w)),
@@ -122,28 +122,27 @@ def _lexicon(rows: DataFrame, most_terms: int) -> tuple[list[str], list[str], fl
     found = counts.where(share > max(0.5, rate)).withColumn("surprise", surprise).where(
         F.col("surprise") > math.log(max(2, counts.count()))).orderBy(F.desc("surprise"), "term").limit(most_terms)
     picked = [row["term"] for row in found.select("term").collect()]
-    return [t[1:] for t in picked if t[0] == "="], [t for t in picked if t[0] != "="], rate, n
+    return [t[1:] for t in picked if t[0] == "="], [t for t in picked if t[0] != "="], rate
 
 
 def fit_toxicity(rows: DataFrame, most_rows: int = 10_000, most_terms: int = 300, seed: int = 11) -> ToxicityModel:
     """Learn from labelled documents: ``doc_id, text, toxic`` (1 or 0; other rows are left out).
 
     At most about ``most_rows`` labelled rows are used, drawn by a hash of their id.  The lexicon
-    has at most ``most_terms`` entries.  A fifth of the rows calibrates the trees and does not
-    train them.  If the rows hold one class only, the model gives every document the base rate."""
+    has at most ``most_terms`` entries.  A fifth of the rows calibrates the scores; neither the
+    lexicon nor the trees see it.  If the rows hold one class only, the model gives every document the base rate."""
     labelled = rows.where(F.col("toxic").isin(0, 1))
     keep = min(1.0, most_rows / max(1, labelled.count()))
     drawn = reliable_checkpoint(labelled.where(unit_hash(F.col("doc_id"), seed=seed) <= keep).select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("double").alias("label")))
-    words, stems, rate, _ = _lexicon(drawn, most_terms)
+        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("double").alias("label"),
+        (unit_hash(F.col("doc_id"), seed=seed + 1) < 0.2).alias("calibrates")))
+    words, stems, rate = _lexicon(drawn.where(~F.col("calibrates")), most_terms)
     if not 0 < rate < 1:
         return ToxicityModel(words, stems, rate, None, None)
     vectors = reliable_checkpoint(_with_features(drawn, "text", words, stems).select(
-        "row.label", (unit_hash(F.col("row.doc_id"), seed=seed + 1) < 0.2).alias("calibrates"), "features").coalesce(2))
-    training = vectors.where(~F.col("calibrates"))
-    if training.select("label").distinct().count() < 2:
-        return ToxicityModel(words, stems, rate, None, None)
-    trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, checkpointInterval=-1, seed=seed).fit(training)
+        "row.label", "row.calibrates", "features").coalesce(2))
+    trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, checkpointInterval=-1, seed=seed).fit(
+        vectors.where(~F.col("calibrates")))
     held = trees.transform(vectors.where("calibrates")).select("label", _probability().alias("raw"))
     # One row of either kind at the ends keeps the curve defined and inside 0 to 1.
     ends = vectors.sparkSession.createDataFrame([(0.0, 0.0), (1.0, 1.0)], "label double, raw double")
