@@ -21,14 +21,16 @@ from pyspark.sql.window import Window
 from formwright.llm.text import unit_hash, word_count
 from formwright.session import reliable_checkpoint
 
-#: Slices of the key range.  A slice holds about this share of a source's documents.
-SLICES = 1024
+#: Slices of the key range.
+SLICES = 4096
+#: The lowest quality weight that ``letter_share`` gives.
+LEAST_WEIGHT = 0.25
 
 
 def letter_share(text: Column) -> Column:
     """Quality weight from 0.25 to 1: the share of a text's characters that are letters or spaces."""
     other = F.length(F.regexp_replace(text, r"[\p{L}\s]+", ""))
-    return F.coalesce(F.greatest(F.lit(0.25), 1.0 - other / F.nullif(F.length(text), F.lit(0))), F.lit(0.25))
+    return F.coalesce(F.greatest(F.lit(LEAST_WEIGHT), 1.0 - other / F.nullif(F.length(text), F.lit(0))), F.lit(LEAST_WEIGHT))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_epochs: float) -> DataFrame:
@@ -80,7 +82,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def _cutoffs(drawn: DataFrame, weights: Sequence[float], share: float, most_epochs: float) -> DataFrame:
     """Per source: size, target, complete epochs, and the last key taken in the unfinished epoch."""
-    part = F.least(F.floor(F.col("draw") * SLICES), F.lit(SLICES - 1)).cast("int")
+    # Low weights crowd their keys near 1.  The power spreads them, so that with weights from
+    # LEAST_WEIGHT to 1 a slice holds at most 4 / SLICES of a source's documents.
+    part = F.least(F.floor((1.0 - F.pow(1.0 - F.col("draw"), F.lit(LEAST_WEIGHT))) * SLICES), F.lit(SLICES - 1)).cast("int")
     slices = reliable_checkpoint(
         drawn.groupBy("source", part.alias("slice")).agg(F.sum("size").alias("words"), F.max("draw").alias("top")))
     sizes = slices.groupBy("source").agg(F.sum("words").alias("source_size"))

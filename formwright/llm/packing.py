@@ -26,8 +26,11 @@ from pyspark.sql.window import Window
 from formwright.llm.tokenizing import Encoder, load_ranks
 from formwright.session import reliable_checkpoint, ship_package
 
-#: Pieces of one length are ranked in this many groups, so that no task ranks a whole length.
+#: Pieces of one length are ranked in at least this many groups, and in more if there are many
+#: pieces, so that no task ranks a whole length.
 RANK_GROUPS = 256
+#: About as many pieces of one length are ranked together at most.
+RANK_ROWS = 1_000_000
 
 
 def cut_lengths(n: int, size: int) -> list[int]:
@@ -124,7 +127,8 @@ def pack_pieces(pieces: DataFrame, size: int = 2048) -> DataFrame:
     its own.  An empty table stays empty."""
     pieces = reliable_checkpoint(pieces)
     spark = pieces.sparkSession
-    grouped = pieces.withColumn("__group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS)).cast("int"))
+    groups = max(RANK_GROUPS, -(-pieces.count() // RANK_ROWS))
+    grouped = pieces.withColumn("__group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
     sizes = reliable_checkpoint(grouped.groupBy("length", "__group").agg(F.count("*").alias("n")))
     before = Window.partitionBy("length").orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("length", "__group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__before"))

@@ -5,13 +5,14 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from formwright.llm import repeats
 from formwright.llm.mixing import mix_sources, repeat_documents
 from formwright.llm.near_duplicates import deal_blocks, deal_meetings, join_near_duplicates
 from formwright.llm.packing import cut_lengths, pack_documents, place_runs
 from formwright.llm.tokenizing import Encoder, load_ranks
-from formwright.llm.topk import search_top_k
+from formwright.llm.topk import _meetings, search_top_k
 
 
 def made_up_docs():
@@ -101,6 +102,14 @@ def test_top_k_equals_brute_force(spark):
                      for q in whole if q % 50 == 0}
 
 
+def test_every_pair_of_blocks_meets_once_in_one_of_many_tasks(spark):
+    blocks = spark.createDataFrame([(bytes([i]), b"v", 1 + i % 2) for i in range(40)], "ids binary, vectors binary, width int")
+    asked = spark.createDataFrame([(bytes([i]), b"q", 1) for i in range(30)], "query_ids binary, queries binary, width int")
+    pairs = _meetings(blocks, asked).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.ids[0], r.query_ids[0]) for r in pairs) == [(i, j) for i in range(0, 40, 2) for j in range(30)]
+    assert len({r.task for r in pairs}) > 5
+
+
 def test_best_fit_uses_every_rank_once_and_fills_without_overlap():
     counts = {2048: 3, 1500: 7, 1024: 9, 600: 20, 548: 5, 3: 1000, 1: 11}
     taken = {}
