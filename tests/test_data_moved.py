@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from formwright.operators.grid import distinct_cells, fill_merged_cells, prepared_cells
 from formwright.operators.lookup import scan_all_sheets
 from tests.forms import CELL_SCHEMA, MERGE_SCHEMA, SHEET_SCHEMA, grid_rows
 
@@ -38,9 +39,23 @@ def tables(spark):
     return cells, spark.createDataFrame([("w", 1, 1, 2, 3, 1, 1)], MERGE_SCHEMA)
 
 
+def test_merge_filling_shuffles_the_cells_once(spark, plain_plans):
+    cells, merges = tables(spark)
+    for filled in (fill_merged_cells(cells, merges), prepared_cells(cells, merges)):
+        assert len(shuffles_of_cells(filled)) == 1
+        assert sorted((r["row_no"], r["col_no"], r["value"]) for r in filled.collect()) == [
+            (1, 1, "Name"), (2, 1, "x"), (2, 2, "y"), (3, 1, "x")]
+
+
 def test_headed_sheets_shuffle_the_values_once(spark, plain_plans):
     cells, _ = tables(spark)
     sheets = spark.createDataFrame([("w", "w", 1, "S", True)], SHEET_SCHEMA)
     read = scan_all_sheets(sheets, cells.union(cells))
     assert len(shuffles_of_cells(read)) == 1
     assert [(r["row_no"], r["column_name"], r["value"]) for r in read.collect()] == [(2, "Name", "x")]
+
+
+def test_repeated_cells_are_folded_after_the_shuffle(spark, plain_plans):
+    cells, _ = tables(spark)
+    steps = [name for name, _ in nodes(distinct_cells(cells))]
+    assert "Exchange" in steps and not any("Aggregate" in name for name in steps[:steps.index("Exchange")])
