@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwright.operators.grid import merged_grid, prepare_values
+from formwright.operators.grid import DEAL_KEY, prepared_rows
 from formwright.operators.profiles import resolve_profiles
 from formwright.plans.forms import corpus_for, layout_columns
 from formwright.plans.pipeline import FormPipeline
@@ -30,16 +30,14 @@ class LayoutTrials(FormPipeline):
         self.settings = settings
 
     @cached_property
-    def grid(self) -> DataFrame:
-        """Prepared cells of every sheet that some trial reads, dealt to the trials that read it."""
-        trials = self.conf.select(F.col("workbook_id").alias("trial"), F.col("book").alias("workbook_id"), "sheet_no",
-                                  "header_row")
+    def sheet_rows(self) -> DataFrame:
+        """Prepared rows of every sheet that some trial reads, dealt to the trials that read it."""
+        trials = self.conf.select(F.col("workbook_id").alias("trial"), F.col("book").alias("workbook_id"), "sheet_no")
         wanted = trials.select("workbook_id", "sheet_no").distinct()
         cells = self.cells.join(wanted, ["workbook_id", "sheet_no"], "left_semi")
         merges = self.merges.join(wanted, ["workbook_id", "sheet_no"], "left_semi")
-        prepared = prepare_values(merged_grid(cells, merges)).filter("value is not null")
-        return self._stage(prepared.join(trials, ["workbook_id", "sheet_no"]).drop("workbook_id", "sheet_no")
-                           .withColumnRenamed("trial", "workbook_id"))
+        rows = prepared_rows(cells, merges).join(trials, ["workbook_id", "sheet_no"]).drop("workbook_id")
+        return self._stage(rows.withColumnRenamed("trial", "workbook_id").repartition(*DEAL_KEY), DEAL_KEY)
 
 
 def match_profiles(forms: DataFrame, sheets: DataFrame, cells: DataFrame, merges: DataFrame, profiles: DataFrame) -> DataFrame:

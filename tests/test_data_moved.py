@@ -8,7 +8,7 @@ import pytest
 
 from formwright.operators.grid import distinct_cells, fill_merged_cells, prepared_cells
 from formwright.operators.lookup import scan_all_sheets
-from tests.forms import CELL_SCHEMA, MERGE_SCHEMA, SHEET_SCHEMA, grid_rows
+from tests.forms import CELL_SCHEMA, MERGE_SCHEMA, SHEET_SCHEMA, WORKED_ID, grid_rows, pipeline_for, worked_form
 
 
 @pytest.fixture
@@ -59,3 +59,12 @@ def test_repeated_cells_are_folded_after_the_shuffle(spark, plain_plans):
     cells, _ = tables(spark)
     steps = [name for name, _ in nodes(distinct_cells(cells))]
     assert "Exchange" in steps and not any("Aggregate" in name for name in steps[:steps.index("Exchange")])
+
+
+def test_facts_of_a_form_meet_its_rows_where_they_are(spark, plain_plans):
+    p = pipeline_for(spark, [(WORKED_ID, "Regular", None)], *worked_form())
+    for rows in (p.body_rows, p.rows_of(p.forms.select("workbook_id"))):
+        steps = nodes(rows)
+        assert "SortMergeJoin" in [name for name, _ in steps]
+        assert not [text for name, text in steps if name == "Exchange" and "products#" in text]
+        assert rows.count() > 0
