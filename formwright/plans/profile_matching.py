@@ -36,8 +36,8 @@ class LayoutTrials(FormPipeline):
         wanted = trials.select("workbook_id", "sheet_no").distinct()
         cells = self.cells.join(wanted, ["workbook_id", "sheet_no"], "left_semi")
         merges = self.merges.join(wanted, ["workbook_id", "sheet_no"], "left_semi")
-        rows = prepared_rows(cells, merges).join(trials, ["workbook_id", "sheet_no"]).drop("workbook_id")
-        return self._stage(rows.withColumnRenamed("trial", "workbook_id").repartition(*DEAL_KEY), DEAL_KEY)
+        rows = prepared_rows(cells, merges, self.tasks).join(trials, ["workbook_id", "sheet_no"]).drop("workbook_id")
+        return self._stage(rows.withColumnRenamed("trial", "workbook_id").repartition(self.tasks, *DEAL_KEY), DEAL_KEY)
 
 
 def match_profiles(forms: DataFrame, sheets: DataFrame, cells: DataFrame, merges: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from formwright.operators import ordering
 from formwright.operators.grid import distinct_cells, fill_merged_cells, prepared_cells
 from formwright.operators.lookup import scan_all_sheets
 from tests.forms import CELL_SCHEMA, MERGE_SCHEMA, SHEET_SCHEMA, WORKED_ID, grid_rows, pipeline_for, worked_form
@@ -68,3 +69,23 @@ def test_facts_of_a_form_meet_its_rows_where_they_are(spark, plain_plans):
         assert "SortMergeJoin" in [name for name, _ in steps]
         assert not [text for name, text in steps if name == "Exchange" and "products#" in text]
         assert rows.count() > 0
+
+
+def test_more_cells_are_dealt_to_more_tasks(spark, plain_plans, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 1)
+    cells, merges = tables(spark)
+    cells = cells.union(cells).union(cells)
+    sheets = spark.createDataFrame([("w", "w", 1, "S", True)], SHEET_SCHEMA)
+    for read in (prepared_cells(cells, merges), distinct_cells(cells), scan_all_sheets(sheets, cells)):
+        dealt = [text for text in shuffles_of_cells(read) if "REPARTITION_BY_NUM" in text]
+        assert [re.search(r", (\d+)\), REPARTITION_BY_NUM", text)[1] for text in dealt] == [str(cells.count())]
+
+
+def test_staged_rows_stay_in_as_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 10)
+    p = pipeline_for(spark, [(WORKED_ID, "Regular", None)], *worked_form())
+    assert p.tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for rows in (p.sheet_rows, p.row_facts, p.kept_rows):
+        with contextlib.redirect_stdout(io.StringIO()) as text:
+            rows.groupBy("workbook_id", "row_block").count().explain("formatted")
+        assert f"out of {p.tasks}" in text.getvalue() and "Exchange" not in text.getvalue()
