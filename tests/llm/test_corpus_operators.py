@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,19 @@ def test_repeated_passages_go_to_the_byte(spark, monkeypatch, together):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_classes_of_suffixes_start_from_the_last_doubled_length():
+    pick = random.Random(8)
+    passage = bytes(pick.choices(b"abcd", k=300))
+    data = b"\0".join([passage, b"x" + passage[:250] + b"y" + passage[251:], passage[20:], b"ab" * 150]) + b"\0"
+    text, length = np.frombuffer(data, np.uint8).astype(np.uint16), 200
+    assert repeats.suffix_order(text, length)[2] == 128
+    order, differs = repeats.repeat_classes(text, length)
+    names = dict(zip(order.tolist(), np.cumsum(differs).tolist()))
+    windows = [i for i in range(len(data) - length) if b"\0" not in data[i:i + length]]
+    pairs = {(names[i], data[i:i + length]) for i in windows}
+    assert len(pairs) == len({name for name, _ in pairs}) == len({window for _, window in pairs}) < len(windows)
+
+
 def test_top_k_equals_brute_force(spark):
     pick = random.Random(6)
     rows = [(i, [pick.gauss(0, 0.2) for _ in range(8)]) for i in range(300)]
